@@ -15,9 +15,10 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stationlake.config import WarehouseSettings
-from stationlake.operators import marts, staging, star
+from stationlake.operators import cells, marts, quality, staging, star, twins
 from stationlake.plans.warehouse import readings_fact, registry_dimension, save_table
 from stationlake.sources.tables import read_raw_readings, read_stations, shared_scratch
 
@@ -149,3 +150,210 @@ def weekend_by_governorate(spark: SparkSession, folder: str) -> DataFrame:
         dates,
         s.as_of,
     )
+
+
+# --- dashboard feeds and per-cell figures -----------------------------------------
+
+
+def _latest(spark: SparkSession, folder: str, s: WarehouseSettings) -> DataFrame:
+    return marts.mart_latest_city(_fact(spark, folder, s), _cities(spark, folder, s), s.as_of)
+
+
+def latest_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest reading per station, numbered worst air first."""
+    return cells.latest_feed(_latest(spark, folder, snapshot_settings()))
+
+
+def worst_station(spark: SparkSession, folder: str) -> DataFrame:
+    """The station with the highest current AQI."""
+    return cells.worst_station(_latest(spark, folder, snapshot_settings()))
+
+
+def shared_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest readings flagged when their cell holds several stations."""
+    return cells.shared_cells(_latest(spark, folder, snapshot_settings()))
+
+
+def cell_mean(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean AQI with one vote per grid cell."""
+    return cells.cell_mean(_latest(spark, folder, snapshot_settings()))
+
+
+def headline_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard headline figures."""
+    s = snapshot_settings()
+    fact = _fact(spark, folder, s)
+    latest = marts.mart_latest_city(fact, _cities(spark, folder, s), s.as_of)
+    return cells.headline_kpis(fact, latest)
+
+
+def _daily_feed(spark: SparkSession, folder: str, s: WarehouseSettings) -> DataFrame:
+    daily = marts.mart_daily_city(_fact(spark, folder, s), _cities(spark, folder, s), s.as_of)
+    return cells.daily_feed(daily, s.as_of, s.trend_days)
+
+
+def _profile_feed(spark: SparkSession, folder: str, s: WarehouseSettings) -> DataFrame:
+    profile = marts.mart_hourly_profile(_fact(spark, folder, s), _cities(spark, folder, s), s.as_of)
+    return cells.profile_feed(profile)
+
+
+def daily_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily means of the last 14 dates per station name and cell."""
+    return _daily_feed(spark, folder, snapshot_settings())
+
+
+def profile_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Local-hour PM2.5 means per station name and cell."""
+    return _profile_feed(spark, folder, snapshot_settings())
+
+
+def cell_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-cell daily PM2.5 series over the last 14 dates."""
+    return cells.cell_trend(_daily_feed(spark, folder, snapshot_settings()))
+
+
+def cell_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-cell PM2.5 profile over the 24 local hours."""
+    return cells.cell_profile(_profile_feed(spark, folder, snapshot_settings()))
+
+
+def cell_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Sorted station names of every dashboard cell."""
+    return cells.cell_labels(_latest(spark, folder, snapshot_settings()))
+
+
+def cell_ordinals(spark: SparkSession, folder: str) -> DataFrame:
+    """Stable index and palette slot of every labelled cell."""
+    return cells.cell_ordinals(cells.cell_labels(_latest(spark, folder, snapshot_settings())))
+
+
+# --- co-located stations ----------------------------------------------------------
+
+
+def aligned_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Shared and equal hours of every station pair in different cells."""
+    s = snapshot_settings()
+    return twins.aligned_pairs(_fact(spark, folder, s), _cities(spark, folder, s))
+
+
+def undeclared_twins(spark: SparkSession, folder: str) -> DataFrame:
+    """Station pairs in different cells equal on every shared hour."""
+    s = snapshot_settings()
+    return twins.undeclared_twins(_fact(spark, folder, s), _cities(spark, folder, s))
+
+
+def twin_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Effective cells: components of declared cells and twin pairs."""
+    s = snapshot_settings()
+    shared_scratch(spark, "twin-groups")  # makes sure a checkpoint folder exists
+    return twins.twin_groups(_fact(spark, folder, s), _cities(spark, folder, s))
+
+
+def approx_undeclared_twins(spark: SparkSession, folder: str) -> DataFrame:
+    """Likely twin pairs from MinHash signatures."""
+    s = snapshot_settings()
+    return twins.approx_undeclared_twins(_fact(spark, folder, s), _cities(spark, folder, s))
+
+
+# --- data-quality checks ---------------------------------------------------------
+
+
+def check_tables(spark: SparkSession, folder: str, s: WarehouseSettings) -> dict[str, DataFrame]:
+    """The tables the default suite reads, derived lazily from the inputs."""
+    raw = read_raw_readings(spark, folder)
+    stations = read_stations(spark, folder)
+    fact = readings_fact(raw, stations, s)
+    dims = registry_dimension(stations, s)
+    return {
+        "fact_hourly_air_quality": fact,
+        "dim_city": dims,
+        "stations": stations,
+        "mart_latest_city": marts.mart_latest_city(fact, dims, s.as_of),
+        "mart_daily_city": marts.mart_daily_city(fact, dims, s.as_of),
+    }
+
+
+def _single_check(spark: SparkSession, folder: str, position: int) -> DataFrame:
+    s = snapshot_settings()
+    check = quality.default_suite(s)[position - 1]
+    report = quality.run_checks(check_tables(spark, folder, s), [check], s)
+    return report.select(*quality.REPORT_COLUMNS)
+
+
+def check_fact_not_empty(spark: SparkSession, folder: str) -> DataFrame:
+    """Error check: the fact has rows."""
+    return _single_check(spark, folder, 1)
+
+
+def check_null_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Error check: fact rows with a null key."""
+    return _single_check(spark, folder, 2)
+
+
+def check_unique_grain(spark: SparkSession, folder: str) -> DataFrame:
+    """Error check: station-hour keys held by several fact rows."""
+    return _single_check(spark, folder, 3)
+
+
+def check_referential_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    """Error check: fact rows of unregistered stations."""
+    return _single_check(spark, folder, 4)
+
+
+def check_pm25_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Error check: PM2.5 values outside 0 to 2000."""
+    return _single_check(spark, folder, 5)
+
+
+def check_temperature_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Error check: temperatures outside -20 to 60 degrees C."""
+    return _single_check(spark, folder, 6)
+
+
+def check_latest_not_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Error check: latest mart rows after the clock."""
+    return _single_check(spark, folder, 7)
+
+
+def check_daily_not_future(spark: SparkSession, folder: str) -> DataFrame:
+    """Error check: daily mart rows dated after today."""
+    return _single_check(spark, folder, 8)
+
+
+def check_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Error check: the newest ingest is recent."""
+    return _single_check(spark, folder, 9)
+
+
+def check_station_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Warning check: enough stations reported in the last 48 hours."""
+    return _single_check(spark, folder, 10)
+
+
+def check_undeclared_twins(spark: SparkSession, folder: str) -> DataFrame:
+    """Warning check: undeclared twin pairs."""
+    return _single_check(spark, folder, 11)
+
+
+def check_pm25_null_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Warning check: PM2.5 mostly populated."""
+    return _single_check(spark, folder, 12)
+
+
+def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """All twelve checks in suite order, with the verdict of the gate.
+
+    Returns the report with a ``blocks_publishing`` column: true on every row
+    when an error-level check failed (the job would stop before exporting).
+    """
+    s = snapshot_settings()
+    report = quality.run_checks(check_tables(spark, folder, s), quality.default_suite(s), s)
+    blocked = report.agg(
+        F.max(F.when((F.col("severity") == "error") & ~F.col("passed"), True).otherwise(False)).alias(
+            "blocks_publishing"
+        )
+    )
+    one = F.lit(1).alias("_one")
+    return report.select(one, "*").join(blocked.select(one, "*"), "_one").select(
+        "position", "check_name", "severity", "value", "passed", "note", "blocks_publishing"
+    )
