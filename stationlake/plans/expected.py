@@ -34,7 +34,11 @@ def available() -> list[str]:
 
 def expected_sql(name: str) -> str:
     """The full statement for ``name``: the shared WITH list plus the query body."""
-    body = _read(name).strip()
+    return with_prelude(_read(name))
+
+
+def with_prelude(body: str) -> str:
+    """A statement continuing the shared WITH list (for statements kept elsewhere)."""
     for fragment in FRAGMENTS[1:]:
         body = body.replace("{" + fragment + "}", _read(fragment).strip())
-    return f"WITH\n{_read(PRELUDE).strip()}\n{body}"
+    return f"WITH\n{_read(PRELUDE).strip()}\n{body.strip()}"

@@ -24,9 +24,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.config import RAW_COLUMNS, RAW_MEASURES, WarehouseSettings
-from stationlake.operators import cells, quality
+from stationlake.operators import cells, marts, quality
 from stationlake.plans.queries import snapshot_settings
-from stationlake.plans.warehouse import WAREHOUSE_TABLES, Warehouse, save_warehouse
+from stationlake.plans.warehouse import (
+    WAREHOUSE_TABLES,
+    Warehouse,
+    readings_fact,
+    registry_dimension,
+    save_warehouse,
+)
 from stationlake.sources import exports, payloads, rawzone
 from stationlake.sources.tables import (
     read_feed_payloads,
@@ -273,3 +279,33 @@ def run_backfill(spark: SparkSession, folder: str) -> DataFrame:
         "city_id", "observed_at", "ingested_at", "pm2_5", "us_aqi"
     )
 
+
+
+def export_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly-profile mart published as CSV; the written lines, numbered."""
+    s = snapshot_settings()
+    raw, stations = read_raw_readings(spark, folder), read_stations(spark, folder)
+    fact = readings_fact(raw, stations, s)
+    profile = marts.mart_hourly_profile(fact, registry_dimension(stations, s), s.as_of)
+    path = f"{shared_scratch(spark, 'exports')}/mart_hourly_profile.csv"
+    return exports.export_csv(profile, path, exports.EXPORT_ORDERS["mart_hourly_profile"])
+
+
+def export_bundle(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard bundle of a rebuilt, checked warehouse; one row with the document."""
+    s = snapshot_settings()
+    stations = read_stations(spark, folder)
+    wh = transform(spark, read_raw_readings(spark, folder), stations, s, shared_scratch(spark, "warehouse"))
+    rows = quality.enforce(check(wh, stations, s))
+    report = spark.createDataFrame(rows)
+    doc = exports.bundle_document(
+        wh.mart_latest_city,
+        cells.daily_feed(wh.mart_daily_city, s.as_of, s.trend_days),
+        cells.profile_feed(wh.mart_hourly_profile),
+        wh.mart_warehouse_health,
+        report,
+        s.as_of,
+    )
+    path = f"{shared_scratch(spark, 'exports')}/dashboard.json"
+    exports.export_bundle(doc, path)
+    return spark.read.text(path).withColumnRenamed("value", "document")

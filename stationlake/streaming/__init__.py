@@ -1,0 +1 @@
+"""Structured Streaming jobs: continuous payload ingest and incremental upserts."""
