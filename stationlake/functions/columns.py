@@ -53,30 +53,49 @@ def _strict(parsed: Column, text: Column, what: str) -> Column:
     ).otherwise(parsed)
 
 
-MINUTE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}\z"
-SECOND_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-]00:?00)?\z"
+# Shapes of the two timestamp texts: digits everywhere except these
+# separators at these (1-based) positions.
+MINUTE_SEPARATORS = {5: "-", 8: "-", 11: "T", 14: ":"}
+SECOND_SEPARATORS = {5: "-", 8: "-", 11: "T", 14: ":", 17: ":"}
+# Offsets accepted after a stamp's seconds; all mean UTC.
+UTC_SUFFIXES = ("", "Z", "+00:00", "-00:00", "+0000", "-0000")
+_DIGITS = "0123456789"
+
+
+def _shaped(text: Column, length: int, separators: dict[int, str]) -> Column:
+    """``text`` has exactly ``length`` characters: the separators, else digits.
+
+    Built from substring and translate, which are much cheaper per row than
+    a regular expression.
+    """
+    cond = F.length(text) == length
+    for pos, ch in separators.items():
+        cond = cond & (F.substring(text, pos, 1) == F.lit(ch))
+    return cond & (F.translate(text, _DIGITS, "") == F.lit("".join(separators.values())))
 
 
 def minute_timestamp(text: Column | str, what: str = "observed_at") -> Column:
     """Strictly parse ``YYYY-MM-DDTHH:MM`` text to a naive UTC timestamp.
 
-    The shape is checked with a pattern and the calendar with a cast to
-    ``timestamp_ntz``, so the session time zone plays no part.
+    The shape is checked character by character and the calendar by a cast
+    to ``timestamp_ntz``, so the session time zone plays no part.
     """
     t = _col(text)
-    parsed = F.when(t.rlike(MINUTE_PATTERN), t.try_cast("timestamp_ntz"))
+    parsed = F.when(_shaped(t, 16, MINUTE_SEPARATORS), t.try_cast("timestamp_ntz"))
     return _strict(parsed, t, what)
 
 
 def second_timestamp_utc(text: Column | str, what: str = "ingested_at") -> Column:
     """Strictly parse ``YYYY-MM-DDTHH:MM:SS+00:00`` to a naive UTC timestamp.
 
-    The UTC offset (``+00:00``, ``+0000`` or ``Z``) is dropped; any other
-    offset does not parse and fails the job, since stamps must be UTC.
+    The UTC offset (``+00:00``, ``+0000`` or ``Z``, or none) is dropped; any
+    other offset does not parse and fails the job, since stamps must be UTC.
     """
     t = _col(text)
-    bare = F.regexp_replace(t, r"(Z|[+-]00:?00)$", "")
-    parsed = F.when(t.rlike(SECOND_PATTERN), bare.try_cast("timestamp_ntz"))
+    stamp = F.substring(t, 1, 19)
+    suffix = F.substring(t, 20, 6)
+    ok = _shaped(stamp, 19, SECOND_SEPARATORS) & suffix.isin(*UTC_SUFFIXES) & (F.length(t) <= 25)
+    parsed = F.when(ok, stamp.try_cast("timestamp_ntz"))
     return _strict(parsed, t, what)
 
 

@@ -180,7 +180,12 @@ def cell_profile(feed: DataFrame) -> DataFrame:
     grid = (
         rows.select("cell")
         .distinct()
-        .select("cell", F.explode(F.sequence(F.lit(0), F.lit(23))).cast("bigint").alias("hour_of_day_local"))
+        .select(
+            "cell",
+            F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(23).cast("bigint"))).alias(
+                "hour_of_day_local"
+            ),
+        )
     )
     return grid.join(rep, ["cell", "hour_of_day_local"], "left").select(
         "cell", "hour_of_day_local", "avg_pm2_5"

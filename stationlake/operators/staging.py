@@ -9,6 +9,7 @@ the whole row of the newest ingest, so a newer null replaces an older value.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,12 +25,13 @@ from stationlake.functions.columns import (
 STAGED_COLUMNS = ("city_id", "observed_at", "ingested_at") + MEASURES
 
 
-def type_readings(raw: DataFrame) -> DataFrame:
+def type_readings(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Cast raw text rows; drop rows without a key; keep repeated rows.
 
     Timestamps are strict (a non-null value that does not parse fails the
     job); measures are lenient (text that is not a finite decimal is null).
-    Weather columns get their warehouse names.
+    Weather columns get their warehouse names. ``keep`` names extra columns
+    carried through unchanged.
     """
     keyed = raw.where(F.col("city_id").isNotNull() & F.col("observed_at").isNotNull())
     measures = {MEASURE_RENAMES.get(m, m): decimal_number(m) for m in RAW_MEASURES}
@@ -38,6 +40,7 @@ def type_readings(raw: DataFrame) -> DataFrame:
         minute_timestamp("observed_at").alias("observed_at"),
         second_timestamp_utc("ingested_at").alias("ingested_at"),
         *[measures[m].alias(m) for m in MEASURES],
+        *keep,
     )
 
 
@@ -66,9 +69,54 @@ def latest_version(
     )
 
 
+def latest_readings(
+    raw: DataFrame,
+    known: DataFrame | None = None,
+    measures: Sequence[str] = MEASURES,
+    observed_until: datetime | None = None,
+) -> DataFrame:
+    """Typed raw rows reduced to the latest version of each station-hour.
+
+    ``known`` (a frame of ``city_id``) keeps only those stations, and
+    ``observed_until`` only hours up to that time; both filters run before
+    the version shuffle or window, since every version of a key shares its
+    station and hour. ``measures`` names the warehouse measures to return.
+
+    One shuffle: the raw text rows are clustered by their key text
+    (``city_id``, ``observed_at``) and the window runs on the same text key,
+    so Spark adds no second exchange (the text key is equivalent to the typed
+    one because the timestamp format is strict). Timestamps are parsed
+    strictly for every row; ties on the ingest stamp are broken by the raw
+    measure texts, a total order over whole rows that needs no parsing; and
+    only the winners' requested measures are parsed, after the window.
+    """
+    keyed = raw.where(F.col("city_id").isNotNull() & F.col("observed_at").isNotNull())
+    if known is not None:
+        keyed = keyed.join(known.select("city_id"), "city_id", "left_semi")
+    clustered = keyed.repartition("city_id", "observed_at")
+    stamped = clustered.select(
+        "city_id",
+        F.col("observed_at").alias("_observed_text"),
+        minute_timestamp("observed_at").alias("observed_at"),
+        second_timestamp_utc("ingested_at").alias("ingested_at"),
+        *RAW_MEASURES,
+    )
+    if observed_until is not None:
+        until = F.lit(observed_until.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+        stamped = stamped.where(F.col("observed_at") <= until)
+    winners = latest_version(stamped, keys=("city_id", "_observed_text"), tiebreak=RAW_MEASURES)
+    raw_name = {MEASURE_RENAMES.get(m, m): m for m in RAW_MEASURES}
+    return winners.select(
+        "city_id",
+        "observed_at",
+        "ingested_at",
+        *[decimal_number(raw_name[m]).alias(m) for m in MEASURES if m in measures],
+    )
+
+
 def stg_readings(raw: DataFrame) -> DataFrame:
     """Staged readings: typed raw rows, latest version per station-hour."""
-    return latest_version(type_readings(raw)).select(*STAGED_COLUMNS)
+    return latest_readings(raw)
 
 
 def version_counts(raw: DataFrame) -> DataFrame:
@@ -141,6 +189,7 @@ def unknown_station_readings(raw: DataFrame, stations: DataFrame) -> DataFrame:
 __all__ = [
     "DECIMAL_PATTERN",
     "STAGED_COLUMNS",
+    "latest_readings",
     "latest_version",
     "stg_readings",
     "type_readings",

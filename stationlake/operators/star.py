@@ -94,17 +94,23 @@ def fact_hourly(
 
     ``known_stations`` needs only ``city_id``; the inner join drops readings of
     unregistered stations. Pass a broadcast-marked registry to keep the join
-    map-side.
+    map-side. Staged frames carrying only some measures give a fact with
+    those measures (and the derived flags they allow).
     """
     joined = staged.join(known_stations.select("city_id"), "city_id", "inner")
+    present = [m for m in MEASURES if m in staged.columns]
+    derived = []
+    if "us_aqi" in present:
+        derived.append(aqi_category("us_aqi").alias("aqi_category"))
+    if "pm2_5" in present:
+        derived.append(exceeds("pm2_5", who_pm25).alias("exceeds_who_pm25"))
     return joined.select(
         "city_id",
         "observed_at",
         utc_date("observed_at").alias("date_key"),
         utc_hour("observed_at").alias("hour_of_day"),
         local_hour("observed_at", local_zone).alias("hour_of_day_local"),
-        *MEASURES,
-        aqi_category("us_aqi").alias("aqi_category"),
-        exceeds("pm2_5", who_pm25).alias("exceeds_who_pm25"),
+        *present,
+        *derived,
         "ingested_at",
     )

@@ -22,9 +22,10 @@ DAILY_REFRESH_COLUMNS = ("city_id", "date_key", "hours_observed", "avg_pm2_5", "
 
 def daily_rows(raw: DataFrame, stations: DataFrame, settings: WarehouseSettings) -> DataFrame:
     """Daily mart columns of the refresh, keyed by an observation ``day``."""
-    mart = marts.mart_daily_city(
-        readings_fact(raw, stations, settings), registry_dimension(stations, settings), settings.as_of
+    fact = readings_fact(
+        raw, stations, settings, ("pm2_5", "pm10", "us_aqi", "temperature_c", "wind_speed_kmh"), True
     )
+    mart = marts.mart_daily_city(fact, registry_dimension(stations, settings), settings.as_of)
     return mart.select(*DAILY_REFRESH_COLUMNS).withColumn(
         "day", F.date_format("date_key", "yyyy-MM-dd")
     )

@@ -285,7 +285,7 @@ def export_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly-profile mart published as CSV; the written lines, numbered."""
     s = snapshot_settings()
     raw, stations = read_raw_readings(spark, folder), read_stations(spark, folder)
-    fact = readings_fact(raw, stations, s)
+    fact = readings_fact(raw, stations, s, ("pm2_5", "us_aqi"), observed_only=True)
     profile = marts.mart_hourly_profile(fact, registry_dimension(stations, s), s.as_of)
     path = f"{shared_scratch(spark, 'exports')}/mart_hourly_profile.csv"
     return exports.export_csv(profile, path, exports.EXPORT_ORDERS["mart_hourly_profile"])

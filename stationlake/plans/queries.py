@@ -17,7 +17,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.config import WarehouseSettings
+from stationlake.config import MEASURES, WarehouseSettings
 from stationlake.operators import cells, marts, quality, staging, star, twins
 from stationlake.plans.warehouse import readings_fact, registry_dimension, save_table
 from stationlake.sources.tables import read_raw_readings, read_stations, shared_scratch
@@ -33,8 +33,23 @@ def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return save_table(df, shared_scratch(spark, name), name)
 
 
-def _fact(spark: SparkSession, folder: str, settings: WarehouseSettings) -> DataFrame:
-    return readings_fact(read_raw_readings(spark, folder), read_stations(spark, folder), settings)
+# Measures each family of jobs reads; the rest are never parsed.
+DAILY_MEASURES = ("pm2_5", "pm10", "us_aqi", "temperature_c", "wind_speed_kmh")
+LATEST_MEASURES = ("pm2_5", "pm10", "us_aqi", "temperature_c", "humidity_pct", "wind_speed_kmh")
+PM_AQI = ("pm2_5", "us_aqi")
+CHECK_MEASURES = ("pm2_5", "pm10", "us_aqi", "temperature_c", "humidity_pct", "wind_speed_kmh")
+
+
+def _fact(
+    spark: SparkSession,
+    folder: str,
+    settings: WarehouseSettings,
+    measures=MEASURES,
+    observed: bool = False,
+) -> DataFrame:
+    return readings_fact(
+        read_raw_readings(spark, folder), read_stations(spark, folder), settings, measures, observed
+    )
 
 
 def _cities(spark: SparkSession, folder: str, settings: WarehouseSettings) -> DataFrame:
@@ -102,41 +117,49 @@ def fact_hourly(spark: SparkSession, folder: str) -> DataFrame:
 def mart_daily_city(spark: SparkSession, folder: str) -> DataFrame:
     """Daily per-station summary of observed hours, written as ``mart_daily_city``."""
     s = snapshot_settings()
-    mart = marts.mart_daily_city(_fact(spark, folder, s), _cities(spark, folder, s), s.as_of)
+    mart = marts.mart_daily_city(
+        _fact(spark, folder, s, DAILY_MEASURES, observed=True), _cities(spark, folder, s), s.as_of
+    )
     return _stored(spark, mart, "mart_daily_city")
 
 
 def mart_latest_city(spark: SparkSession, folder: str) -> DataFrame:
     """Newest observed reading per station, written as ``mart_latest_city``."""
     s = snapshot_settings()
-    mart = marts.mart_latest_city(_fact(spark, folder, s), _cities(spark, folder, s), s.as_of)
+    mart = marts.mart_latest_city(
+        _fact(spark, folder, s, LATEST_MEASURES, observed=True), _cities(spark, folder, s), s.as_of
+    )
     return _stored(spark, mart, "mart_latest_city")
 
 
 def mart_hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Local-hour profile per station name and cell, written as ``mart_hourly_profile``."""
     s = snapshot_settings()
-    mart = marts.mart_hourly_profile(_fact(spark, folder, s), _cities(spark, folder, s), s.as_of)
+    mart = marts.mart_hourly_profile(
+        _fact(spark, folder, s, PM_AQI, observed=True), _cities(spark, folder, s), s.as_of
+    )
     return _stored(spark, mart, "mart_hourly_profile")
 
 
 def mart_warehouse_health(spark: SparkSession, folder: str) -> DataFrame:
     """One-row fact health summary, written as ``mart_warehouse_health``."""
     s = snapshot_settings()
-    mart = marts.mart_warehouse_health(_fact(spark, folder, s), s.as_of)
+    mart = marts.mart_warehouse_health(_fact(spark, folder, s, ()), s.as_of)
     return _stored(spark, mart, "mart_warehouse_health")
 
 
 def approx_warehouse_health(spark: SparkSession, folder: str) -> DataFrame:
     """Fact health summary with a sketched station count."""
     s = snapshot_settings()
-    return marts.approx_warehouse_health(_fact(spark, folder, s))
+    return marts.approx_warehouse_health(_fact(spark, folder, s, ()))
 
 
 def rank_cities(spark: SparkSession, folder: str) -> DataFrame:
     """Station names ranked by mean daily PM2.5, worst first."""
     s = snapshot_settings()
-    return marts.rank_cities(_fact(spark, folder, s), _cities(spark, folder, s), s.as_of)
+    return marts.rank_cities(
+        _fact(spark, folder, s, DAILY_MEASURES, observed=True), _cities(spark, folder, s), s.as_of
+    )
 
 
 def weekend_by_governorate(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,7 +168,7 @@ def weekend_by_governorate(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_raw_readings(spark, folder)
     dates = star.dim_date(staging.type_readings(raw))
     return marts.weekend_by_governorate(
-        readings_fact(raw, read_stations(spark, folder), s),
+        readings_fact(raw, read_stations(spark, folder), s, PM_AQI, observed_only=True),
         _cities(spark, folder, s),
         dates,
         s.as_of,
@@ -156,7 +179,9 @@ def weekend_by_governorate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _latest(spark: SparkSession, folder: str, s: WarehouseSettings) -> DataFrame:
-    return marts.mart_latest_city(_fact(spark, folder, s), _cities(spark, folder, s), s.as_of)
+    return marts.mart_latest_city(
+        _fact(spark, folder, s, LATEST_MEASURES, observed=True), _cities(spark, folder, s), s.as_of
+    )
 
 
 def latest_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,18 +207,22 @@ def cell_mean(spark: SparkSession, folder: str) -> DataFrame:
 def headline_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard headline figures."""
     s = snapshot_settings()
-    fact = _fact(spark, folder, s)
+    fact = _fact(spark, folder, s, LATEST_MEASURES)
     latest = marts.mart_latest_city(fact, _cities(spark, folder, s), s.as_of)
     return cells.headline_kpis(fact, latest)
 
 
 def _daily_feed(spark: SparkSession, folder: str, s: WarehouseSettings) -> DataFrame:
-    daily = marts.mart_daily_city(_fact(spark, folder, s), _cities(spark, folder, s), s.as_of)
+    daily = marts.mart_daily_city(
+        _fact(spark, folder, s, DAILY_MEASURES, observed=True), _cities(spark, folder, s), s.as_of
+    )
     return cells.daily_feed(daily, s.as_of, s.trend_days)
 
 
 def _profile_feed(spark: SparkSession, folder: str, s: WarehouseSettings) -> DataFrame:
-    profile = marts.mart_hourly_profile(_fact(spark, folder, s), _cities(spark, folder, s), s.as_of)
+    profile = marts.mart_hourly_profile(
+        _fact(spark, folder, s, PM_AQI, observed=True), _cities(spark, folder, s), s.as_of
+    )
     return cells.profile_feed(profile)
 
 
@@ -233,26 +262,26 @@ def cell_ordinals(spark: SparkSession, folder: str) -> DataFrame:
 def aligned_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Shared and equal hours of every station pair in different cells."""
     s = snapshot_settings()
-    return twins.aligned_pairs(_fact(spark, folder, s), _cities(spark, folder, s))
+    return twins.aligned_pairs(_fact(spark, folder, s, PM_AQI), _cities(spark, folder, s))
 
 
 def undeclared_twins(spark: SparkSession, folder: str) -> DataFrame:
     """Station pairs in different cells equal on every shared hour."""
     s = snapshot_settings()
-    return twins.undeclared_twins(_fact(spark, folder, s), _cities(spark, folder, s))
+    return twins.undeclared_twins(_fact(spark, folder, s, PM_AQI), _cities(spark, folder, s))
 
 
 def twin_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Effective cells: components of declared cells and twin pairs."""
     s = snapshot_settings()
     shared_scratch(spark, "twin-groups")  # makes sure a checkpoint folder exists
-    return twins.twin_groups(_fact(spark, folder, s), _cities(spark, folder, s))
+    return twins.twin_groups(_fact(spark, folder, s, PM_AQI), _cities(spark, folder, s))
 
 
 def approx_undeclared_twins(spark: SparkSession, folder: str) -> DataFrame:
     """Likely twin pairs from MinHash signatures."""
     s = snapshot_settings()
-    return twins.approx_undeclared_twins(_fact(spark, folder, s), _cities(spark, folder, s))
+    return twins.approx_undeclared_twins(_fact(spark, folder, s, PM_AQI), _cities(spark, folder, s))
 
 
 # --- data-quality checks ---------------------------------------------------------
@@ -262,7 +291,7 @@ def check_tables(spark: SparkSession, folder: str, s: WarehouseSettings) -> dict
     """The tables the default suite reads, derived lazily from the inputs."""
     raw = read_raw_readings(spark, folder)
     stations = read_stations(spark, folder)
-    fact = readings_fact(raw, stations, s)
+    fact = readings_fact(raw, stations, s, CHECK_MEASURES)
     dims = registry_dimension(stations, s)
     return {
         "fact_hourly_air_quality": fact,

@@ -16,17 +16,23 @@ typed AS (
     CASE WHEN regexp_full_match(temperature_2m, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(temperature_2m AS DOUBLE)) THEN TRY_CAST(temperature_2m AS DOUBLE) END AS temperature_c,
     CASE WHEN regexp_full_match(relative_humidity_2m, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(relative_humidity_2m AS DOUBLE)) THEN TRY_CAST(relative_humidity_2m AS DOUBLE) END AS humidity_pct,
     CASE WHEN regexp_full_match(wind_speed_10m, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(wind_speed_10m AS DOUBLE)) THEN TRY_CAST(wind_speed_10m AS DOUBLE) END AS wind_speed_kmh
-  FROM raw_readings
+    ,pm10 AS pm10_t, pm2_5 AS pm2_5_t, carbon_monoxide AS carbon_monoxide_t,
+    nitrogen_dioxide AS nitrogen_dioxide_t, sulphur_dioxide AS sulphur_dioxide_t, ozone AS ozone_t,
+    us_aqi AS us_aqi_t, temperature_2m AS temperature_2m_t,
+    relative_humidity_2m AS relative_humidity_2m_t, wind_speed_10m AS wind_speed_10m_t
+  FROM raw_readings r
   WHERE city_id IS NOT NULL AND observed_at IS NOT NULL
 ),
 latest AS (
-  SELECT * EXCLUDE (rn) FROM (
+  SELECT * EXCLUDE (rn, pm10_t, pm2_5_t, carbon_monoxide_t, nitrogen_dioxide_t, sulphur_dioxide_t,
+    ozone_t, us_aqi_t, temperature_2m_t, relative_humidity_2m_t, wind_speed_10m_t) FROM (
     SELECT *, row_number() OVER (
       PARTITION BY city_id, observed_at
-      ORDER BY ingested_at DESC NULLS LAST, pm2_5 DESC NULLS LAST, pm10 DESC NULLS LAST,
-        carbon_monoxide DESC NULLS LAST, nitrogen_dioxide DESC NULLS LAST,
-        sulphur_dioxide DESC NULLS LAST, ozone DESC NULLS LAST, us_aqi DESC NULLS LAST,
-        temperature_c DESC NULLS LAST, humidity_pct DESC NULLS LAST, wind_speed_kmh DESC NULLS LAST
+      ORDER BY ingested_at DESC NULLS LAST, pm10_t DESC NULLS LAST, pm2_5_t DESC NULLS LAST,
+        carbon_monoxide_t DESC NULLS LAST, nitrogen_dioxide_t DESC NULLS LAST,
+        sulphur_dioxide_t DESC NULLS LAST, ozone_t DESC NULLS LAST, us_aqi_t DESC NULLS LAST,
+        temperature_2m_t DESC NULLS LAST, relative_humidity_2m_t DESC NULLS LAST,
+        wind_speed_10m_t DESC NULLS LAST
     ) AS rn
     FROM typed
   ) WHERE rn = 1

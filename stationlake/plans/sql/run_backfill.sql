@@ -1,7 +1,8 @@
 , payloads_in AS (SELECT * FROM feed_payloads WHERE past_days = 30)
 {payload_hours}
 , typed_all AS (
-  SELECT *, false AS from_backfill FROM typed
+  SELECT city_id, observed_at, ingested_at, pm2_5, pm10, carbon_monoxide, nitrogen_dioxide,
+    sulphur_dioxide, ozone, us_aqi, temperature_c, humidity_pct, wind_speed_kmh, false AS from_backfill FROM typed
   UNION ALL
   SELECT city_id, observed_at, ingested_at, pm2_5, pm10, carbon_monoxide, nitrogen_dioxide,
     sulphur_dioxide, ozone, us_aqi, temperature_2m, relative_humidity_2m, wind_speed_10m, true

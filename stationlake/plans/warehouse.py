@@ -9,12 +9,13 @@ versions) and exposes them as temporary views for ad-hoc SQL.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationlake.config import WarehouseSettings
+from stationlake.config import MEASURES, WarehouseSettings
 from stationlake.operators.joins import bounded_broadcast
 from stationlake.operators.marts import (
     mart_daily_city,
@@ -22,7 +23,7 @@ from stationlake.operators.marts import (
     mart_latest_city,
     mart_warehouse_health,
 )
-from stationlake.operators.staging import STAGED_COLUMNS, latest_version, type_readings
+from stationlake.operators.staging import latest_readings
 from stationlake.operators.star import dim_city, dim_date, fact_hourly
 
 # Table names of a built warehouse, in build order.
@@ -48,16 +49,23 @@ def registry_dimension(stations: DataFrame, settings: WarehouseSettings) -> Data
     return bounded_broadcast(dim_city(stations), settings.broadcast_rows)
 
 
-def readings_fact(raw: DataFrame, stations: DataFrame, settings: WarehouseSettings) -> DataFrame:
+def readings_fact(
+    raw: DataFrame,
+    stations: DataFrame,
+    settings: WarehouseSettings,
+    measures: Sequence[str] = MEASURES,
+    observed_only: bool = False,
+) -> DataFrame:
     """The hourly fact straight from raw rows.
 
-    The registry filter runs before the latest-version shuffle: the version
-    key contains ``city_id``, so dropping unregistered stations first gives
-    the same rows and shuffles less.
+    The registry filter (and, for observation marts, the ``as_of`` bound)
+    runs before the latest-version shuffle: the version key contains the
+    station and the hour, so dropping those rows first gives the same result
+    and shuffles less. Only the requested measures are parsed.
     """
     keys = registry_keys(stations, settings)
-    known = type_readings(raw).join(keys, "city_id", "left_semi")
-    staged = latest_version(known).select(*STAGED_COLUMNS)
+    until = settings.as_of if observed_only else None
+    staged = latest_readings(raw, keys, measures, until)
     return fact_hourly(staged, keys, settings.local_zone, settings.who_pm25)
 
 
@@ -82,7 +90,7 @@ def build_warehouse(
     raw: DataFrame, stations: DataFrame, settings: WarehouseSettings
 ) -> Warehouse:
     """Compose the whole warehouse from raw rows and the registry (lazy)."""
-    staged = latest_version(type_readings(raw)).select(*STAGED_COLUMNS)
+    staged = latest_readings(raw)
     cities = registry_dimension(stations, settings)
     fact = fact_hourly(staged, cities, settings.local_zone, settings.who_pm25)
     as_of = settings.as_of
@@ -115,9 +123,7 @@ def save_warehouse(
     from Parquet instead of recomputing the version shuffle. Every table is
     registered as a temporary view under its name.
     """
-    staged = save_table(
-        latest_version(type_readings(raw)).select(*STAGED_COLUMNS), root, "stg_readings"
-    )
+    staged = save_table(latest_readings(raw), root, "stg_readings")
     cities = save_table(dim_city(stations), root, "dim_city")
     dates = save_table(dim_date(staged), root, "dim_date")
     cities_b = bounded_broadcast(cities, settings.broadcast_rows)
