@@ -70,9 +70,6 @@ class WarehouseSettings:
     null_rate_limit: float = 0.2
     pm25_range: tuple[float, float] = (0.0, 2000.0)
     temperature_range: tuple[float, float] = (-20.0, 60.0)
-    # Registries up to this many rows are broadcast to joins; larger ones
-    # take a shuffle join.
-    broadcast_rows: int = 200_000
 
 
 def parse_as_of(value: str | datetime) -> datetime:

@@ -1,4 +1,10 @@
-"""Column-level building blocks shared by staging, the star schema and marts."""
+"""Column-level building blocks shared by staging, the star schema and marts.
+
+Each builder is one SQL expression handed to Spark whole (``F.expr``), so a
+wide projection costs one round trip to the JVM per column instead of one per
+sub-expression; the expressions themselves are ordinary built-in functions
+that run inside whole-stage code generation.
+"""
 
 from __future__ import annotations
 
@@ -25,123 +31,129 @@ AQI_ABOVE_ALL = "Hazardous"
 SIZE_BANDS = ((4_000_000, "mega"), (1_000_000, "large"))
 SIZE_BAND_DEFAULT = "mid"
 
-_INF = float("inf")
+# Shapes of the two timestamp texts: digits everywhere except these
+# separators at these (1-based) positions.
+MINUTE_SEPARATORS = {5: "-", 8: "-", 11: "T", 14: ":"}
+SECOND_SEPARATORS = {5: "-", 8: "-", 11: "T", 14: ":", 17: ":"}
+# Offsets accepted after a stamp's seconds; all mean UTC.
+UTC_SUFFIXES = ("", "Z", "+00:00", "-00:00", "+0000", "-0000")
+
+
+def _name(c: str) -> str:
+    return "`" + c.replace("`", "``") + "`"
+
+
+def _text(s: str) -> str:
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def decimal_number(text: Column | str) -> Column:
+def decimal_number_sql(name: str) -> str:
+    c = _name(name)
+    v = f"try_cast({c} AS DOUBLE)"
+    return (
+        f"CASE WHEN {c} RLIKE {_text(DECIMAL_PATTERN)} AND abs({v}) < double('Infinity') "
+        f"THEN {v} END"
+    )
+
+
+def decimal_number(text: str) -> Column:
     """Lenient measure cast: finite decimal text to double, anything else null.
 
     ``NaN``, ``Infinity``, ``n/a``, ``1d``, ``-`` and the empty string all
     become null, and so does a decimal that overflows a double.
     """
-    t = _col(text)
-    value = t.try_cast("double")
-    return F.when(
-        t.rlike(DECIMAL_PATTERN) & (F.abs(value) < F.lit(_INF)), value
-    ).otherwise(F.lit(None).cast("double"))
-
-
-def _strict(parsed: Column, text: Column, what: str) -> Column:
-    """Fail the job when non-null text did not parse; keep nulls as nulls."""
-    return F.when(
-        text.isNotNull() & parsed.isNull(),
-        F.raise_error(F.concat(F.lit(f"unparseable {what}: "), text)),
-    ).otherwise(parsed)
-
-
-# Shapes of the two timestamp texts: digits everywhere except these
-# separators at these (1-based) positions.
-MINUTE_SEPARATORS = {5: "-", 8: "-", 11: "T", 14: ":"}
-SECOND_SEPARATORS = {5: "-", 8: "-", 11: "T", 14: ":", 17: ":"}
-# Offsets accepted after a stamp's seconds; all mean UTC.
-UTC_SUFFIXES = ("", "Z", "+00:00", "-00:00", "+0000", "-0000")
-_DIGITS = "0123456789"
+    return F.expr(decimal_number_sql(text))
 
 
-def _shaped(text: Column, length: int, separators: dict[int, str]) -> Column:
-    """``text`` has exactly ``length`` characters: the separators, else digits.
+def _shaped_sql(c: str, length: int, separators: dict[int, str]) -> str:
+    """``c`` has exactly ``length`` characters: the separators, else digits.
 
     Built from substring and translate, which are much cheaper per row than
     a regular expression.
     """
-    cond = F.length(text) == length
-    for pos, ch in separators.items():
-        cond = cond & (F.substring(text, pos, 1) == F.lit(ch))
-    return cond & (F.translate(text, _DIGITS, "") == F.lit("".join(separators.values())))
+    parts = [f"length({c}) = {length}"]
+    parts += [f"substring({c}, {pos}, 1) = {_text(ch)}" for pos, ch in separators.items()]
+    parts.append(f"translate({c}, '0123456789', '') = {_text(''.join(separators.values()))}")
+    return " AND ".join(parts)
 
 
-def minute_timestamp(text: Column | str, what: str = "observed_at") -> Column:
+def _strict_sql(parsed: str, c: str, what: str) -> str:
+    """Fail the job when non-null text did not parse; keep nulls as nulls."""
+    return (
+        f"CASE WHEN {c} IS NOT NULL AND ({parsed}) IS NULL "
+        f"THEN raise_error(concat({_text('unparseable ' + what + ': ')}, {c})) "
+        f"ELSE {parsed} END"
+    )
+
+
+def minute_timestamp(text: str, what: str = "observed_at") -> Column:
     """Strictly parse ``YYYY-MM-DDTHH:MM`` text to a naive UTC timestamp.
 
     The shape is checked character by character and the calendar by a cast
     to ``timestamp_ntz``, so the session time zone plays no part.
     """
-    t = _col(text)
-    parsed = F.when(_shaped(t, 16, MINUTE_SEPARATORS), t.try_cast("timestamp_ntz"))
-    return _strict(parsed, t, what)
+    c = _name(text)
+    parsed = (
+        f"CASE WHEN {_shaped_sql(c, 16, MINUTE_SEPARATORS)} THEN try_cast({c} AS TIMESTAMP_NTZ) END"
+    )
+    return F.expr(_strict_sql(parsed, c, what))
 
 
-def second_timestamp_utc(text: Column | str, what: str = "ingested_at") -> Column:
+def second_timestamp_utc(text: str, what: str = "ingested_at") -> Column:
     """Strictly parse ``YYYY-MM-DDTHH:MM:SS+00:00`` to a naive UTC timestamp.
 
     The UTC offset (``+00:00``, ``+0000`` or ``Z``, or none) is dropped; any
     other offset does not parse and fails the job, since stamps must be UTC.
     """
-    t = _col(text)
-    stamp = F.substring(t, 1, 19)
-    suffix = F.substring(t, 20, 6)
-    ok = _shaped(stamp, 19, SECOND_SEPARATORS) & suffix.isin(*UTC_SUFFIXES) & (F.length(t) <= 25)
-    parsed = F.when(ok, stamp.try_cast("timestamp_ntz"))
-    return _strict(parsed, t, what)
+    c = _name(text)
+    stamp = f"substring({c}, 1, 19)"
+    suffixes = ", ".join(_text(s) for s in UTC_SUFFIXES)
+    ok = (
+        f"{_shaped_sql(stamp, 19, SECOND_SEPARATORS)} AND substring({c}, 20, 6) IN ({suffixes}) "
+        f"AND length({c}) <= 25"
+    )
+    parsed = f"CASE WHEN {ok} THEN try_cast({stamp} AS TIMESTAMP_NTZ) END"
+    return F.expr(_strict_sql(parsed, c, what))
 
 
-def utc_date(ts: Column | str) -> Column:
-    return F.to_date(_col(ts))
+def utc_date(ts: str) -> Column:
+    return F.expr(f"to_date({_name(ts)})")
 
 
-def utc_hour(ts: Column | str) -> Column:
-    return F.hour(_col(ts)).cast("bigint")
+def utc_hour(ts: str) -> Column:
+    return F.expr(f"CAST(hour({_name(ts)}) AS BIGINT)")
 
 
-def local_hour(ts: Column | str, zone: str) -> Column:
+def local_hour(ts: str, zone: str) -> Column:
     """Hour of a naive UTC timestamp in an IANA zone, daylight saving followed."""
-    return F.hour(F.convert_timezone(F.lit("UTC"), F.lit(zone), _col(ts))).cast(
-        "bigint"
-    )
+    return F.expr(f"CAST(hour(convert_timezone('UTC', {_text(zone)}, {_name(ts)})) AS BIGINT)")
 
 
-def epoch_hour(ts: Column | str) -> Column:
+def epoch_hour(ts: str) -> Column:
     """Whole hours since 1970-01-01 00:00 of a naive timestamp (zone-free)."""
-    t = _col(ts)
-    return (
-        F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("bigint") * 24
-        + F.hour(t)
-    )
+    c = _name(ts)
+    return F.expr(f"CAST(datediff(to_date({c}), DATE'1970-01-01') AS BIGINT) * 24 + hour({c})")
 
 
-def aqi_category(aqi: Column | str) -> Column:
-    a = _col(aqi)
-    expr = F.when(a.isNull(), F.lit(None).cast("string"))
-    for bound, label in AQI_CATEGORIES:
-        expr = expr.when(a <= bound, F.lit(label))
-    return expr.otherwise(F.lit(AQI_ABOVE_ALL))
+def aqi_category(aqi: str) -> Column:
+    c = _name(aqi)
+    whens = " ".join(f"WHEN {c} <= {bound} THEN {_text(label)}" for bound, label in AQI_CATEGORIES)
+    return F.expr(f"CASE WHEN {c} IS NULL THEN NULL {whens} ELSE {_text(AQI_ABOVE_ALL)} END")
 
 
-def size_band(population: Column | str) -> Column:
-    p = _col(population)
-    expr = None
-    for bound, label in SIZE_BANDS:
-        expr = F.when(p >= bound, label) if expr is None else expr.when(p >= bound, label)
-    return expr.otherwise(F.lit(SIZE_BAND_DEFAULT))
+def size_band(population: str) -> Column:
+    c = _name(population)
+    whens = " ".join(f"WHEN {c} >= {bound} THEN {_text(label)}" for bound, label in SIZE_BANDS)
+    return F.expr(f"CASE {whens} ELSE {_text(SIZE_BAND_DEFAULT)} END")
 
 
-def exceeds(value: Column | str, limit: float) -> Column:
+def exceeds(value: str, limit: float) -> Column:
     """Strictly above a guideline; null stays null."""
-    return _col(value) > F.lit(float(limit))
+    return F.expr(f"{_name(value)} > {float(limit)!r}D")
 
 
 def half_away_round(x: Column | str, digits: int) -> Column:
@@ -155,7 +167,7 @@ def half_away_round(x: Column | str, digits: int) -> Column:
     return F.round(_col(x) * F.lit(scale), 0) / F.lit(scale)
 
 
-def stable_mean(value: Column | str, digits: int) -> Column:
+def stable_mean(value: str, digits: int) -> Column:
     """Order-independent mean of the non-null values, rounded half away.
 
     Values are cast to DECIMAL(18,4) and summed exactly, so the result does
@@ -163,10 +175,12 @@ def stable_mean(value: Column | str, digits: int) -> Column:
     does). The exact sum, as a double, over the count is then rounded.
     Null when there are no non-null values.
     """
-    v = _col(value)
-    total = F.sum(v.try_cast("decimal(18,4)"))
-    mean = total.cast("double") / F.count(v)
-    return half_away_round(mean, digits)
+    c = _name(value)
+    scale = float(10**digits)
+    return F.expr(
+        f"round(CAST(sum(try_cast({c} AS DECIMAL(18,4))) AS DOUBLE) / count({c}) * {scale!r}D, 0)"
+        f" / {scale!r}D"
+    )
 
 
 def non_empty(c: Column | str) -> Column:
@@ -175,14 +189,14 @@ def non_empty(c: Column | str) -> Column:
     return F.when(col != F.lit(""), col)
 
 
-def registry_cell(aqi_grid: Column | str, city_id: Column | str) -> Column:
+def registry_cell(aqi_grid: str, city_id: str) -> Column:
     """Declared grid cell, defaulting to the station's own id when null.
 
     An empty string is kept as it is: it is a (shared) declared value.
     """
-    return F.coalesce(_col(aqi_grid), _col(city_id))
+    return F.expr(f"coalesce({_name(aqi_grid)}, {_name(city_id)})")
 
 
-def cell_key(*candidates: Column | str) -> Column:
+def cell_key(*candidates: str) -> Column:
     """First non-empty candidate: the dashboard's cell key."""
-    return F.coalesce(*[non_empty(c) for c in candidates])
+    return F.expr("coalesce(" + ", ".join(f"nullif({_name(c)}, '')" for c in candidates) + ")")

@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcast and the anti join used by checks."""
+"""Join helpers used by the checks."""
 
 from __future__ import annotations
 
@@ -8,19 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably holds ``max_rows`` or fewer.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even
-    when the side turns out to be large; a large side is returned unmarked and
-    the join falls back to a shuffle join (which AQE may still turn into a
-    broadcast at run time, again behind its own size check).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def orphans(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``child`` whose key matches no row of ``parent``."""
     return child.join(parent.select(*keys), list(keys), "left_anti")

@@ -16,7 +16,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.config import MEASURES, WarehouseSettings
-from stationlake.operators.joins import bounded_broadcast
 from stationlake.operators.marts import (
     mart_daily_city,
     mart_hourly_profile,
@@ -40,13 +39,19 @@ WAREHOUSE_TABLES = (
 
 
 def registry_keys(stations: DataFrame, settings: WarehouseSettings) -> DataFrame:
-    """Registered station ids, broadcast when the registry is provably small."""
-    return bounded_broadcast(stations.select("city_id"), settings.broadcast_rows)
+    """Registered station ids.
+
+    No broadcast hint: Spark broadcasts the registry side only while its
+    estimated size is under ``spark.sql.autoBroadcastJoinThreshold`` (and AQE
+    re-checks with the actual size at run time); a larger registry takes a
+    shuffle join. The check costs no extra job.
+    """
+    return stations.select("city_id")
 
 
 def registry_dimension(stations: DataFrame, settings: WarehouseSettings) -> DataFrame:
-    """``dim_city`` of the registry, broadcast when provably small."""
-    return bounded_broadcast(dim_city(stations), settings.broadcast_rows)
+    """``dim_city`` of the registry (broadcast by Spark's size check, as above)."""
+    return dim_city(stations)
 
 
 def readings_fact(
@@ -126,7 +131,7 @@ def save_warehouse(
     staged = save_table(latest_readings(raw), root, "stg_readings")
     cities = save_table(dim_city(stations), root, "dim_city")
     dates = save_table(dim_date(staged), root, "dim_date")
-    cities_b = bounded_broadcast(cities, settings.broadcast_rows)
+    cities_b = cities
     fact = save_table(
         fact_hourly(staged, cities_b, settings.local_zone, settings.who_pm25),
         root,

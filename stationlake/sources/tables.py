@@ -46,20 +46,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_raw_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Raw-zone rows as text, one row per appended line."""
     df = read_table(spark, folder, "raw_readings")
-    return df.select(*[F.col(c).cast("string") for c in RAW_COLUMNS], "source_file")
+    return df.selectExpr(*[f"CAST(`{c}` AS STRING) AS `{c}`" for c in RAW_COLUMNS], "source_file")
 
 
 def read_stations(spark: SparkSession, folder: str) -> DataFrame:
     """The station registry with its declared columns."""
     df = read_table(spark, folder, "stations")
-    return df.select(
-        F.col("city_id").cast("string"),
-        F.col("name").cast("string"),
-        F.col("governorate").cast("string"),
-        F.col("lat").cast("double"),
-        F.col("lon").cast("double"),
-        F.col("population").cast("bigint"),
-        F.col("aqi_grid").cast("string"),
+    return df.selectExpr(
+        "CAST(city_id AS STRING) AS city_id",
+        "CAST(name AS STRING) AS name",
+        "CAST(governorate AS STRING) AS governorate",
+        "CAST(lat AS DOUBLE) AS lat",
+        "CAST(lon AS DOUBLE) AS lon",
+        "CAST(population AS BIGINT) AS population",
+        "CAST(aqi_grid AS STRING) AS aqi_grid",
     )
 
 
