@@ -95,12 +95,27 @@ def cell_mean(latest: DataFrame) -> DataFrame:
     )
 
 
+def one_row(*parts: DataFrame) -> DataFrame:
+    """Side-by-side columns of one-row frames, without a join.
+
+    The frames (each one row, disjoint columns) are stacked with their
+    missing columns null and folded by one global aggregate taking each
+    column's non-null value, so no cross or nested-loop join is planned. A
+    frame with no row leaves its columns null.
+    """
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p, allowMissingColumns=True)
+    columns = [c for p in parts for c in p.columns]
+    return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in columns])
+
+
 def headline_kpis(fact: DataFrame, latest: DataFrame) -> DataFrame:
     """Fact size, stations, worst station and AQI, per-cell mean AQI and cells.
 
-    Three one-row aggregates joined on a constant key. The worst station is
-    the minimum of ``(-us_aqi, city_name, city_id)`` over latest readings
-    with an AQI. Integers round as ``floor(x + 0.5)``.
+    Three one-row aggregates placed side by side. The worst station is the
+    minimum of ``(-us_aqi, city_name, city_id)`` over latest readings with
+    an AQI. Integers round as ``floor(x + 0.5)``; counts are 0, never null.
     """
     sizes = fact.agg(
         F.count(F.lit(1)).cast("bigint").alias("fact_rows"),
@@ -118,12 +133,8 @@ def headline_kpis(fact: DataFrame, latest: DataFrame) -> DataFrame:
         F.floor(F.col("mean_aqi") + F.lit(0.5)).cast("bigint").alias("mean_aqi"),
         F.col("cells").cast("bigint"),
     )
-    one = F.lit(1).alias("_one")
-    return (
-        sizes.select(one, "*")
-        .join(worst.select(one, "*"), "_one")
-        .join(mean.select(one, "*"), "_one")
-        .select("fact_rows", "stations", "worst_city_name", "worst_aqi", "mean_aqi", "cells")
+    return one_row(sizes, worst, mean).select(
+        "fact_rows", "stations", "worst_city_name", "worst_aqi", "mean_aqi", "cells"
     )
 
 

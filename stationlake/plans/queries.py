@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationlake.config import MEASURES, WarehouseSettings
@@ -291,7 +291,9 @@ def check_tables(spark: SparkSession, folder: str, s: WarehouseSettings) -> dict
     """The tables the default suite reads, derived lazily from the inputs."""
     raw = read_raw_readings(spark, folder)
     stations = read_stations(spark, folder)
-    fact = readings_fact(raw, stations, s, CHECK_MEASURES)
+    # Every check reads the fact: store it once instead of recomputing the
+    # version shuffle in each check's branch of the plan.
+    fact = _stored(spark, readings_fact(raw, stations, s, CHECK_MEASURES), "fact_hourly_air_quality")
     dims = registry_dimension(stations, s)
     return {
         "fact_hourly_air_quality": fact,
@@ -377,12 +379,9 @@ def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     """
     s = snapshot_settings()
     report = quality.run_checks(check_tables(spark, folder, s), quality.default_suite(s), s)
-    blocked = report.agg(
-        F.max(F.when((F.col("severity") == "error") & ~F.col("passed"), True).otherwise(False)).alias(
-            "blocks_publishing"
-        )
-    )
-    one = F.lit(1).alias("_one")
-    return report.select(one, "*").join(blocked.select(one, "*"), "_one").select(
+    # The report holds one row per check, so one window over it is small.
+    failed_error = (F.col("severity") == "error") & ~F.col("passed")
+    blocked = F.max(failed_error).over(Window.partitionBy(F.lit(0)))
+    return report.withColumn("blocks_publishing", blocked).select(
         "position", "check_name", "severity", "value", "passed", "note", "blocks_publishing"
     )
