@@ -84,14 +84,13 @@ def read_feed_payloads(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def shared_scratch(spark: SparkSession, label: str) -> str:
-    """A fresh, run-unique folder under the cluster's shared scratch area.
+def checkpoint_root(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    The shared area is ``spark.checkpoint.dir``. On a cluster it must be set
-    (a folder every executor can reach); a missing setting is an error. In
-    local mode, where the driver's file system is the executors' file system,
-    an unset checkpoint folder is created under the system temp directory and
-    registered with the session.
+    On a cluster it must be set (a folder every executor can reach); a
+    missing setting is an error. In local mode, where the driver's file
+    system is the executors' file system, an unset checkpoint folder is
+    created under the system temp directory and registered with the session.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
@@ -101,9 +100,13 @@ def shared_scratch(spark: SparkSession, label: str) -> str:
                 "spark.checkpoint.dir is not set; jobs that write scratch tables "
                 "need a folder shared by all executors"
             )
-        root = tempfile.mkdtemp(prefix="stationlake-")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="stationlake-"))
+        root = sc.getCheckpointDir()
+    elif not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir() or root
-    root = root.rstrip("/")
-    return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
+    return root.rstrip("/")
+
 
+def shared_scratch(spark: SparkSession, label: str) -> str:
+    """A fresh, run-unique folder under the cluster's shared checkpoint folder."""
+    return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
