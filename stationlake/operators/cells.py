@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.columns import cell_key, non_empty
 from stationlake.operators.ordering import with_positions
+from stationlake.sources.tables import checkpoint_root
 
 PALETTE_SIZE = 8
 
@@ -169,11 +170,14 @@ def cell_trend(feed: DataFrame) -> DataFrame:
     even when null. The date axis is the feed's distinct dates, at most the
     trend window, so it is attached to every cell as a literal array.
     """
-    rows = feed.withColumn("cell", _feed_cell())
+    checkpoint_root(feed.sparkSession)
+    # The feed is read twice (its dates, then its values): checkpoint it so
+    # the marts behind it are computed once.
+    rows = feed.withColumn("cell", _feed_cell()).checkpoint(eager=True)
     rep = rows.groupBy("cell", "date_key").agg(
         F.min_by("avg_pm2_5", "city_name").alias("avg_pm2_5")
     )
-    dates = sorted(r[0] for r in feed.select("date_key").distinct().collect())
+    dates = sorted(r[0] for r in rows.select("date_key").distinct().collect())
     cells = rows.select("cell").distinct()
     grid = cells.select("cell", F.explode(F.array(*[F.lit(d) for d in dates])).alias("date_key")) if dates else cells.select("cell", F.lit(None).cast("string").alias("date_key")).where(F.lit(False))
     return grid.join(rep, ["cell", "date_key"], "left").select("cell", "date_key", "avg_pm2_5")
