@@ -105,8 +105,33 @@ def latest_readings(
         until = F.lit(observed_until.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
         stamped = stamped.where(F.col("observed_at") <= until)
     winners = latest_version(stamped, keys=("city_id", "_observed_text"), tiebreak=RAW_MEASURES)
+    return parse_measures(winners, measures)
+
+
+def stamp_readings(raw: DataFrame) -> DataFrame:
+    """Keyed raw rows with strictly parsed timestamps and measures still as text."""
+    keyed = raw.where(F.col("city_id").isNotNull() & F.col("observed_at").isNotNull())
+    return keyed.select(
+        "city_id",
+        minute_timestamp("observed_at").alias("observed_at"),
+        second_timestamp_utc("ingested_at").alias("ingested_at"),
+        *RAW_MEASURES,
+    )
+
+
+def newest_text_rows(stamped: DataFrame) -> DataFrame:
+    """The latest-version rule on stamped rows whose measures are still text.
+
+    Ties on the ingest stamp are broken by the raw measure texts, the same
+    total order :func:`latest_readings` uses.
+    """
+    return latest_version(stamped, tiebreak=RAW_MEASURES)
+
+
+def parse_measures(rows: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """Key, stamps and the requested measures parsed from their raw text."""
     raw_name = {MEASURE_RENAMES.get(m, m): m for m in RAW_MEASURES}
-    return winners.select(
+    return rows.select(
         "city_id",
         "observed_at",
         "ingested_at",
@@ -191,6 +216,9 @@ __all__ = [
     "STAGED_COLUMNS",
     "latest_readings",
     "latest_version",
+    "newest_text_rows",
+    "parse_measures",
+    "stamp_readings",
     "stg_readings",
     "type_readings",
     "unknown_station_readings",

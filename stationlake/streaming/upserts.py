@@ -29,7 +29,12 @@ from pyspark.sql.streaming import StreamingQuery
 from stationlake.config import WarehouseSettings
 from stationlake.functions.columns import half_away_round, stable_mean
 from stationlake.operators.marts import as_of_literal
-from stationlake.operators.staging import STAGED_COLUMNS, latest_version, type_readings
+from stationlake.operators.staging import (
+    STAGED_COLUMNS,
+    newest_text_rows,
+    parse_measures,
+    stamp_readings,
+)
 from stationlake.sources import versioned
 from stationlake.sources.rawzone import TEXT_SCHEMA
 
@@ -93,21 +98,23 @@ def fold_batch(
 ) -> None:
     """Fold one micro-batch of raw text rows into the three stored tables."""
     spark = batch.sparkSession
-    typed = type_readings(batch)
-    winners = latest_version(typed).withColumn("day", F.date_format("observed_at", "yyyy-MM-dd"))
+    winners = newest_text_rows(stamp_readings(batch)).withColumn(
+        "day", F.date_format("observed_at", "yyyy-MM-dd")
+    )
     touched = [r["day"] for r in winners.select("day").distinct().collect()]
     if not touched:
         return
     gen = int(batch_id) + 1
 
-    # Staged readings of the touched days, as of the previous batch.
+    # Staged rows of the touched days as of the previous batch. They keep
+    # their measures as raw text, so a later tie on the ingest stamp is
+    # broken exactly as a full rebuild would break it.
     previous = versioned.read_days(
         spark, tables.staged, versioned.newest(spark, tables.staged, touched, below=gen)
     )
     combined = winners if previous is None else previous.unionByName(winners)
-    staged = latest_version(combined).select(*STAGED_COLUMNS, "day")
-    versioned.write_days(staged, tables.staged, gen)
-    stored = versioned.read_days(spark, tables.staged, {d: gen for d in touched})
+    versioned.write_days(newest_text_rows(combined), tables.staged, gen)
+    stored = parse_measures(versioned.read_days(spark, tables.staged, {d: gen for d in touched}))
 
     # Daily mart of the touched days, registered stations only.
     known = stored.join(stations.select("city_id"), "city_id", "left_semi")
@@ -156,7 +163,7 @@ def start_upserts(
 
 def current_staged(spark: SparkSession, tables: StreamTables) -> DataFrame | None:
     df = versioned.read_current(spark, tables.staged)
-    return None if df is None else df.select(*STAGED_COLUMNS)
+    return None if df is None else parse_measures(df).select(*STAGED_COLUMNS)
 
 
 def current_daily(spark: SparkSession, tables: StreamTables) -> DataFrame | None:
