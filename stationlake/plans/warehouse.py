@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -158,8 +157,3 @@ def save_warehouse(
         df.createOrReplaceTempView(name)
     return wh
 
-
-def settings_for(as_of: datetime | str, **overrides) -> WarehouseSettings:
-    from stationlake.config import parse_as_of
-
-    return WarehouseSettings(as_of=parse_as_of(as_of), **overrides)
