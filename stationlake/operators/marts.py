@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlake.functions.columns import aqi_category, half_away_round, stable_mean
+from stationlake.functions.columns import aqi_category, epoch_hour, half_away_round, stable_mean
 from stationlake.operators.ordering import with_positions
 
 DAILY_COLUMNS = (
@@ -259,3 +259,47 @@ def weekend_by_governorate(
         F.count(F.lit(1)).alias("hours"),
         stable_mean("pm2_5", 2).alias("avg_pm2_5"),
     )
+
+
+def _hour_start(epoch_hours: str):
+    """The naive timestamp at the start of an epoch hour (zone-free)."""
+    return F.expr(f"timestampadd(HOUR, {epoch_hours}, TIMESTAMP_NTZ'1970-01-01 00:00:00')")
+
+
+def station_gaps(fact: DataFrame, as_of: datetime) -> DataFrame:
+    """Runs of missing observed hours per station (outages), between its first and last hour.
+
+    Hours are whole epoch hours. A gap starts after a present hour whose next
+    hour is absent and ends before a present hour whose previous hour is
+    absent; both ends come from anti-joins of the station-hour keys with
+    themselves shifted by one hour, which shuffle on (station, hour) and so
+    never gather a station's history into one task. Gap boundaries are few,
+    so pairing the k-th start with the k-th end per station is cheap.
+    Output: ``city_id, gap_start, gap_end, missing_hours``.
+    """
+    hours = observed_only(fact, as_of).select("city_id", epoch_hour("observed_at").alias("h")).distinct()
+    after = hours.select("city_id", (F.col("h") - 1).alias("h"))
+    before = hours.select("city_id", (F.col("h") + 1).alias("h"))
+    bounds = hours.groupBy("city_id").agg(F.min("h").alias("lo"), F.max("h").alias("hi"))
+    starts = (
+        hours.join(after, ["city_id", "h"], "left_anti")
+        .join(bounds, "city_id")
+        .where(F.col("h") < F.col("hi"))
+        .select("city_id", (F.col("h") + 1).alias("edge"))
+    )
+    ends = (
+        hours.join(before, ["city_id", "h"], "left_anti")
+        .join(bounds, "city_id")
+        .where(F.col("h") > F.col("lo"))
+        .select("city_id", (F.col("h") - 1).alias("edge"))
+    )
+    w = Window.partitionBy("city_id").orderBy("edge")
+    s = starts.withColumn("k", F.row_number().over(w)).withColumnRenamed("edge", "first_missing")
+    e = ends.withColumn("k", F.row_number().over(w)).withColumnRenamed("edge", "last_missing")
+    paired = s.join(e, ["city_id", "k"])
+    return paired.select(
+        "city_id",
+        _hour_start("first_missing").alias("gap_start"),
+        _hour_start("last_missing").alias("gap_end"),
+        (F.col("last_missing") - F.col("first_missing") + 1).alias("missing_hours"),
+    )

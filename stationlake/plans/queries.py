@@ -148,6 +148,12 @@ def mart_warehouse_health(spark: SparkSession, folder: str) -> DataFrame:
     return _stored(spark, mart, "mart_warehouse_health")
 
 
+def station_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of missing observed hours per station (outages and late repairs)."""
+    s = snapshot_settings()
+    return marts.station_gaps(_fact(spark, folder, s, (), observed=True), s.as_of)
+
+
 def approx_warehouse_health(spark: SparkSession, folder: str) -> DataFrame:
     """Fact health summary with a sketched station count."""
     s = snapshot_settings()
