@@ -110,11 +110,22 @@ def build_warehouse(
     )
 
 
-def save_table(df: DataFrame, root: str, name: str) -> DataFrame:
-    """Write one table as Parquet (replacing an earlier version) and read it back."""
+def save_table(
+    df: DataFrame, root: str, name: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Write one table as Parquet (replacing an earlier version) and read it back.
+
+    ``partition_by`` writes one folder per value (the fact is partitioned by
+    its UTC date, so date bounds prune whole folders); the table reads back
+    with its columns in their original order.
+    """
     path = f"{root.rstrip('/')}/{name}"
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    back = df.sparkSession.read.parquet(path)
+    return back.select(*df.columns) if partition_by else back
 
 
 def save_warehouse(
