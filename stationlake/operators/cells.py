@@ -183,6 +183,17 @@ def cell_trend(feed: DataFrame) -> DataFrame:
     return grid.join(rep, ["cell", "date_key"], "left").select("cell", "date_key", "avg_pm2_5")
 
 
+def cell_trend_wide(trend: DataFrame) -> DataFrame:
+    """The per-cell trend as the chart consumes it: one row per cell, one column per date.
+
+    A pivot over the trend's own dates (at most the trend window), with the
+    value list given explicitly so Spark plans a single aggregate without a
+    separate pass to discover the pivot values.
+    """
+    dates = sorted(r[0] for r in trend.select("date_key").distinct().collect())
+    return trend.groupBy("cell").pivot("date_key", dates).agg(F.first("avg_pm2_5"))
+
+
 def cell_profile(feed: DataFrame) -> DataFrame:
     """Cell x local hour (0-23) PM2.5 profile, gaps left null.
 

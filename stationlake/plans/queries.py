@@ -247,6 +247,11 @@ def cell_trend(spark: SparkSession, folder: str) -> DataFrame:
     return cells.cell_trend(_daily_feed(spark, folder, snapshot_settings()))
 
 
+def cell_trend_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-cell trend with one column per date."""
+    return cells.cell_trend_wide(cells.cell_trend(_daily_feed(spark, folder, snapshot_settings())))
+
+
 def cell_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per-cell PM2.5 profile over the 24 local hours."""
     return cells.cell_profile(_profile_feed(spark, folder, snapshot_settings()))

@@ -173,6 +173,9 @@ def test_trend_and_profile_densify_per_cell(spark):
     got = {(r["cell"], r["date_key"]): r["avg_pm2_5"] for r in cells.cell_trend(feed).collect()}
     # The first name represents the cell even when its value is null.
     assert got == {("g", "2026-04-29"): None, ("g", "2026-04-30"): None, ("c", "2026-04-29"): None, ("c", "2026-04-30"): 3.0}
+    wide = {r["cell"]: r.asDict() for r in cells.cell_trend_wide(cells.cell_trend(feed)).collect()}
+    assert wide["c"] == {"cell": "c", "2026-04-29": None, "2026-04-30": 3.0}
+    assert wide["g"] == {"cell": "g", "2026-04-29": None, "2026-04-30": None}
     prof = spark.createDataFrame([("A", "", 5, 1.5)], "city_name string, aqi_grid string, hour_of_day_local bigint, avg_pm2_5 double")
     rows = cells.cell_profile(prof).collect()
     assert len(rows) == 24 and {r["cell"] for r in rows} == {"A"}
