@@ -93,18 +93,23 @@ def latest_readings(
     keyed = raw.where(F.col("city_id").isNotNull() & F.col("observed_at").isNotNull())
     if known is not None:
         keyed = keyed.join(known.select("city_id"), "city_id", "left_semi")
-    clustered = keyed.repartition("city_id", "observed_at")
+    # Without measures to return, every row tied on the newest stamp gives
+    # the same output, so the measure texts are neither read nor shuffled.
+    carried = RAW_MEASURES if any(m in measures for m in MEASURES) else ()
+    clustered = keyed.select("city_id", "observed_at", "ingested_at", *carried).repartition(
+        "city_id", "observed_at"
+    )
     stamped = clustered.select(
         "city_id",
         F.col("observed_at").alias("_observed_text"),
         minute_timestamp("observed_at").alias("observed_at"),
         second_timestamp_utc("ingested_at").alias("ingested_at"),
-        *RAW_MEASURES,
+        *carried,
     )
     if observed_until is not None:
         until = F.lit(observed_until.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
         stamped = stamped.where(F.col("observed_at") <= until)
-    winners = latest_version(stamped, keys=("city_id", "_observed_text"), tiebreak=RAW_MEASURES)
+    winners = latest_version(stamped, keys=("city_id", "_observed_text"), tiebreak=carried)
     return parse_measures(winners, measures)
 
 
