@@ -18,6 +18,7 @@ from stationlake.config import MEASURE_RENAMES, MEASURES, RAW_MEASURES, READING_
 from stationlake.functions.columns import (
     DECIMAL_PATTERN,
     decimal_number,
+    half_away_round,
     minute_timestamp,
     second_timestamp_utc,
 )
@@ -230,3 +231,38 @@ __all__ = [
     "unparsed_measures",
     "version_counts",
 ]
+
+
+def forecast_replacements(raw: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Station-hours first fetched as a forecast and now held as an observation.
+
+    A version is a forecast when it was ingested before its hour began. For
+    each station-hour whose winning version (the latest-version rule) is an
+    observation, this pairs it with the newest forecast version, so the size
+    of forecast corrections can be studied. One grouped aggregate per key
+    (partial aggregation before the shuffle) finds the newest forecast; the
+    winners come from :func:`latest_readings`; the two meet in a join on the
+    station-hour key.
+    """
+    stamped = stamp_readings(raw)
+    if known is not None:
+        stamped = stamped.join(known.select("city_id"), "city_id", "left_semi")
+    is_forecast = F.col("ingested_at") < F.col("observed_at")
+    forecasts = stamped.groupBy("city_id", "observed_at").agg(
+        F.max_by(
+            F.struct(F.col("ingested_at"), decimal_number("pm2_5").alias("pm2_5")),
+            F.when(is_forecast, F.col("ingested_at")),
+        ).alias("f")
+    ).where(F.col("f.ingested_at").isNotNull())
+    winners = latest_readings(raw, known, ("pm2_5",)).where(
+        F.col("ingested_at") >= F.col("observed_at")
+    )
+    return winners.join(forecasts, ["city_id", "observed_at"]).select(
+        "city_id",
+        "observed_at",
+        F.col("f.ingested_at").alias("forecast_ingested_at"),
+        F.col("f.pm2_5").alias("forecast_pm2_5"),
+        F.col("ingested_at").alias("observed_ingested_at"),
+        F.col("pm2_5").alias("observed_pm2_5"),
+        half_away_round(F.col("pm2_5") - F.col("f.pm2_5"), 4).alias("pm2_5_change"),
+    )

@@ -89,6 +89,12 @@ def unknown_station_readings(spark: SparkSession, folder: str) -> DataFrame:
 # --- star schema ---------------------------------------------------------------
 
 
+def forecast_replacements(spark: SparkSession, folder: str) -> DataFrame:
+    """Registered station-hours whose forecast was replaced by an observation."""
+    stations = read_stations(spark, folder)
+    return staging.forecast_replacements(read_raw_readings(spark, folder), stations.select("city_id"))
+
+
 def dim_city(spark: SparkSession, folder: str) -> DataFrame:
     """Station dimension, written as ``dim_city``."""
     return _stored(spark, star.dim_city(read_stations(spark, folder)), "dim_city")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.columns import decimal_number, minute_timestamp, second_timestamp_utc
 from stationlake.operators.staging import (
+    forecast_replacements,
     latest_readings,
     type_readings,
     unparsed_measures,
@@ -152,3 +153,21 @@ def test_version_counts_and_unparsed_report(spark):
     rep = {r["column_name"]: r for r in unparsed_measures(raw).collect()}
     assert (rep["pm2_5"]["unparsed_values"], rep["pm2_5"]["distinct_unparsed"]) == (3, 2)
     assert rep["pm2_5"]["null_values"] == 0 and rep["pm10"]["null_values"] == 4
+
+
+def test_forecast_replacements_pair_the_newest_forecast_with_the_observation(spark):
+    raw = raw_rows(
+        spark,
+        [
+            reading("a", "2026-04-30T10:00", "2026-04-29T06:00:00+00:00", pm2_5=10),
+            reading("a", "2026-04-30T10:00", "2026-04-30T06:00:00+00:00", pm2_5=12),
+            reading("a", "2026-04-30T10:00", "2026-04-30T12:00:00+00:00", pm2_5=15.5),
+            # Only forecasts so far: not replaced.
+            reading("a", "2026-04-30T23:00", "2026-04-30T12:00:00+00:00", pm2_5=3),
+            # Only observations: nothing to compare.
+            reading("a", "2026-04-29T01:00", "2026-04-30T12:00:00+00:00", pm2_5=4),
+        ],
+    )
+    rows = forecast_replacements(raw).collect()
+    assert [(r["forecast_pm2_5"], r["observed_pm2_5"], r["pm2_5_change"]) for r in rows] == [(12.0, 15.5, 3.5)]
+    assert rows[0]["forecast_ingested_at"] == dt.datetime(2026, 4, 30, 6)
