@@ -248,10 +248,13 @@ def forecast_replacements(raw: DataFrame, known: DataFrame | None = None) -> Dat
     if known is not None:
         stamped = stamped.join(known.select("city_id"), "city_id", "left_semi")
     is_forecast = F.col("ingested_at") < F.col("observed_at")
+    # Newest forecast; ties on its stamp are broken by the raw measure texts,
+    # as in staging (a struct compares field by field, nulls lowest).
+    newest_first = F.struct(F.col("ingested_at"), *RAW_MEASURES)
     forecasts = stamped.groupBy("city_id", "observed_at").agg(
         F.max_by(
             F.struct(F.col("ingested_at"), decimal_number("pm2_5").alias("pm2_5")),
-            F.when(is_forecast, F.col("ingested_at")),
+            F.when(is_forecast, newest_first),
         ).alias("f")
     ).where(F.col("f.ingested_at").isNotNull())
     winners = latest_readings(raw, known, ("pm2_5",)).where(
