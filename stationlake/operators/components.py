@@ -24,12 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     checkpoint_root(edges.sparkSession)
     ends = edges.select("src", "dst").where("src IS NOT NULL AND dst IS NOT NULL")
-    both = (
-        ends.union(ends.select("dst", "src"))
-        .groupBy("src", "dst")
-        .agg()
-        .checkpoint()
-    )
+    both = ends.union(ends.select("dst", "src")).distinct().checkpoint()
     labels = both.groupBy(F.col("src").alias("node")).agg(
         F.least(F.col("node"), F.min("dst")).alias("component")
     ).checkpoint()
