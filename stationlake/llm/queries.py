@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationlake.llm import passages
+from stationlake.llm import passages, sketches
 from stationlake.sources.tables import read_table
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how many words lie in passages of 35 or more words found twice."""
     return passages.passage_digest(read_table(spark, folder, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose five-word shingles agree to three quarters."""
+    return sketches.near_duplicates(read_table(spark, folder, "documents"))
