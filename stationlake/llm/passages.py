@@ -196,7 +196,8 @@ def remove_repeated_passages(
     """
     spark = docs.sparkSession
     chunks = chunks or 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    finder = _Finder(text, window, chunks, anchor_bits)
+    # Few hash ranges keep the number of packed rows, chunks times ranges, low.
+    finder = _Finder(text, window, max(8, chunks // 4), anchor_bits)
     names = [c for c in docs.columns if c not in ("n_words", "n_removed")]
     key = F.xxhash64(*[F.col(f"`{c}`") for c, kind in docs.dtypes if kind in ("bigint", "int", "string")])
     dealt = docs.select(*[f"`{c}`" for c in names], F.pmod(key, F.lit(chunks)).cast("int").alias(CHUNK))
