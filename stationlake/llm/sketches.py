@@ -81,10 +81,7 @@ def sketch(shingles: np.ndarray, how: Sketching) -> np.ndarray:
 def _sketch_rows(batches: Iterator[pa.RecordBatch], how: Sketching) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = list(shingle_sets(pa.chunked_array([batch["text"]]), how.words))
-        keys = [
-            np.array([np.bitwise_xor.reduce(mix(s)), s.sum(dtype=np.uint64)], "<u8").tobytes() if len(s) else None
-            for s in sets
-        ]
+        keys = [_set_key(s) if len(s) else None for s in sets]
         yield pa.RecordBatch.from_pydict(
             {
                 "doc_id": batch["doc_id"],
@@ -95,13 +92,21 @@ def _sketch_rows(batches: Iterator[pa.RecordBatch], how: Sketching) -> Iterator[
         )
 
 
+def _set_key(shingles: np.ndarray) -> bytes:
+    return np.array([np.bitwise_xor.reduce(mix(shingles)), shingles.sum(dtype=np.uint64)], "<u8").tobytes()
+
+
 def _set_rows(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    """Shingle sets of the texts that are their class's own (rows may share a ``doc_id``)."""
     for batch in batches:
-        sets = [s.view(np.int64) for s in shingle_sets(pa.chunked_array([batch["text"]]), words)]
+        found = list(shingle_sets(pa.chunked_array([batch["text"]]), words))
+        own = [len(s) > 0 and _set_key(s) == k.as_py() for s, k in zip(found, batch["set_id"], strict=True)]
+        batch = batch.filter(pa.array(own, pa.bool_()))
+        sets = [s.view(np.int64) for s, keep in zip(found, own, strict=True) if keep]
         ends = np.cumsum([0, *map(len, sets)])
         values = np.concatenate([np.zeros(0, np.int64), *sets])
         shingles = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
-        yield pa.RecordBatch.from_pydict({"set_id": batch["set_id"], "shingles": shingles})
+        yield pa.RecordBatch.from_pydict({"class": batch["class"], "shingles": shingles})
 
 
 def joint_similarity(n_a: np.ndarray, n_b: np.ndarray, a: np.ndarray, b: np.ndarray, base: float) -> np.ndarray:
@@ -139,10 +144,8 @@ def _screen(batches: Iterator[pa.RecordBatch], base: float, least: float) -> Ite
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
 
-def _with_groups(pairs: DataFrame, groups: DataFrame | None) -> DataFrame:
+def _with_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs of classes that are not in one group yet."""
-    if groups is None:
-        return pairs
     for side in ("a", "b"):
         own = groups.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}"))
         pairs = pairs.join(own, side, "left").withColumn(f"group_{side}", F.coalesce(f"group_{side}", side))
@@ -175,90 +178,135 @@ def near_duplicates(
         )
         .checkpoint()
     )
-    # Equal sets are one class from here on.
+    # Equal sets are one class from here on; the checkpoint fixes the class numbers.
     classes = (
         sketched.where("set_id IS NOT NULL")
         .groupBy("set_id")
         .agg(F.min(F.struct("doc_id", "n_shingles", "registers")).alias("own"))
-        .select("set_id", "own.*")
+        .select(F.monotonically_increasing_id().alias("class"), "set_id", "own.*")
         .checkpoint()
     )
-    width = 2 * how.band_registers
-    band_keys = F.array(
-        *[F.xxhash64(F.lit(i), F.substring("registers", i * width + 1, width)) for i in range(how.bands)]
-    )
-    banded = classes.select("set_id", F.explode(band_keys).alias("band_key"))
-    leaders = (
-        banded.groupBy("band_key")
-        .agg(F.min("set_id").alias("leader"), F.count(F.lit(1)).alias("n"))
-        .where("n > 1")
-        .select("band_key", "leader")
-    )
-    members = banded.join(leaders, "band_key").checkpoint()
-    wanted = members.select("set_id").distinct()
+    members = _band_members(classes, how)
     sets = (
         docs.select("doc_id", "text")
-        .join(classes.join(wanted, "set_id").select("doc_id", "set_id", "n_shingles"), "doc_id")
-        .select("set_id", "text")
-        .mapInArrow(lambda rows: _set_rows(rows, how.words), "set_id binary, shingles array<bigint>")
+        .join(members.select("class").distinct().join(classes, "class").select("class", "doc_id", "set_id"), "doc_id")
+        .select("class", "set_id", "text")
+        .mapInArrow(lambda rows: _set_rows(rows, how.words), "class bigint, shingles array<bigint>")
         .checkpoint()
     )
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        sides = {s: classes.select(F.col("set_id").alias(s), F.col("n_shingles").alias(f"n_{s}"),
-                                   F.col("registers").alias(f"registers_{s}")) for s in ("a", "b")}
-        likely = (
-            pairs.join(sides["a"], "a")
-            .join(sides["b"], "b")
-            .select("a", "b", "n_a", "n_b", "registers_a", "registers_b")
-            .mapInArrow(lambda rows: _screen(rows, how.base, similarity - margin), "a binary, b binary")
+        likely = pairs
+        for s in ("a", "b"):
+            own = classes.select(
+                F.col("class").alias(s), F.col("n_shingles").alias(f"n_{s}"), F.col("registers").alias(f"registers_{s}")
+            )
+            likely = likely.join(own, s)
+        full = likely.select("a", "b", "n_a", "n_b", "registers_a", "registers_b").mapInArrow(
+            lambda rows: _screen(rows, how.base, similarity - margin), "a bigint, b bigint"
         )
-        full = likely
         for s in ("a", "b"):
-            full = full.join(sets.select(F.col("set_id").alias(s), F.col("shingles").alias(f"set_{s}")), s)
+            full = full.join(sets.select(F.col("class").alias(s), F.col("shingles").alias(f"set_{s}")), s)
         shared = F.size(F.array_intersect("set_a", "set_b"))
         union = F.size("set_a") + F.size("set_b") - shared
         return full.where(shared >= F.lit(similarity) * union).select(F.col("a").alias("src"), F.col("b").alias("dst"))
 
-    followers = members.where("set_id <> leader")
-    first = followers.groupBy(F.col("set_id").alias("a")).agg(F.min("leader").alias("b"))
-    links = confirmed(first).checkpoint()
+    led = members.where("class <> leader")
+    best = led.groupBy(F.col("class").alias("a")).agg(F.max(F.struct("weight", "leader")).alias("best"))
+    links = confirmed(best.select("a", F.col("best.leader").alias("b"))).checkpoint()
     groups = connected_components(links)
-    others = followers.select(F.col("set_id").alias("a"), F.col("leader").alias("b")).distinct()
+    others = led.select(F.col("class").alias("a"), F.col("leader").alias("b")).distinct()
     links = links.union(confirmed(_with_groups(others, groups))).checkpoint()
     groups = connected_components(links)
-    links = links.union(confirmed(_across(members, groups))).checkpoint()
-    groups = connected_components(links)
-    return _labelled(sketched, classes, groups)
+    links = links.union(confirmed(_across(members, groups, sets, similarity))).checkpoint()
+    return _labelled(sketched, classes, connected_components(links))
+
+
+def _band_members(classes: DataFrame, how: Sketching) -> DataFrame:
+    """Classes that share a band value with others, and the value's leader.
+
+    The leader is the class that shares its band values with the most others: in
+    a group of edited copies, the one closest to what was copied.
+    """
+    width = 2 * how.band_registers
+    keys = [F.xxhash64(F.lit(i), F.substring("registers", i * width + 1, width)) for i in range(how.bands)]
+    banded = classes.select("class", F.explode(F.array(*keys)).alias("band_key"))
+    shared = banded.groupBy("band_key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = banded.join(shared, "band_key").checkpoint()
+    weights = members.groupBy("class").agg(F.sum("n").alias("weight"))
+    weighted = members.join(weights, "class").select("band_key", "class", "weight")
+    leaders = weighted.groupBy("band_key").agg(F.max(F.struct("weight", "class")).alias("top"))
+    return (
+        members.join(leaders, "band_key")
+        .select("band_key", "class", F.col("top.class").alias("leader"), F.col("top.weight").alias("weight"))
+        .checkpoint()
+    )
+
+
+def _across(members: DataFrame, groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of different groups that could still be linked.
 
+    Of a class that shares a band value with another group, only its rarest
+    shingles are compared: two similar sets have one of these in common, and
+    what is left after it bounds their overlap. Heavily edited copies of one
+    text differ in exactly these shingles, so they are told apart without
+    comparing them to each other.
+    """
+    grouped = members.join(groups, F.col("class") == F.col("node"), "left").select(
+        F.col("band_key").alias("key"), "class", F.coalesce("component", "class").alias("component")
+    )
 
-def _across(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs that share a band value and are in different groups, leaders' pairs aside."""
-    grouped = members.join(groups, F.col("set_id") == F.col("node"), "left").select(
-        "band_key", "set_id", "leader", F.coalesce("component", "set_id").alias("component")
+    def mixed(rows: DataFrame) -> DataFrame:
+        """Rows of keys that more than one group has."""
+        spread = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        return rows.join(spread.where("low <> high").select("key"), "key")
+
+    compared = mixed(grouped).select("class", "component").distinct().checkpoint()
+    held = sets.join(compared, "class").select("class", "component", F.explode("shingles").alias("key"))
+    counts = held.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    size = F.size("shingles")
+    # Shingles that no other compared class has come first in the order and match nothing.
+    ranked = (
+        held.join(counts, "key")
+        .groupBy("class", "component")
+        .agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("common"))
+        .join(sets.select("class", size.alias("size")).distinct(), "class")
+    )
+    needed = F.ceil(F.lit(similarity) * F.col("size"))
+    rarest = F.slice("common", F.lit(1), F.greatest(F.size("common") - needed + 1, F.lit(0)).cast("int"))
+    rows = (
+        ranked.select("class", "component", "size", F.size("common").alias("shared"), F.posexplode(rarest).alias("at", "entry"))
+        .select(F.col("entry.key").alias("key"), "class", "component", "size", (F.col("shared") - F.col("at")).alias("left"))
+        .checkpoint()
     )
-    mixed = grouped.groupBy("band_key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_bands = grouped.join(mixed.where("low <> high").select("band_key"), "band_key").where("set_id <> leader")
-    a, b = open_bands.alias("a"), open_bands.alias("b")
+
+    def enough(overlap: Column, sizes: Column) -> Column:
+        return (1 + similarity) * overlap >= similarity * sizes - 1e-6
+
+    least = rows.groupBy("key").agg(F.min("size").alias("least"))
+    possible = rows.join(least, "key").where(enough(F.col("left"), F.col("size") + F.col("least")))
+    rows = mixed(possible.drop("least")).checkpoint()
+    a, b = rows.alias("a"), rows.alias("b")
     return (
         a.join(
             b,
-            (F.col("a.band_key") == F.col("b.band_key"))
-            & (F.col("a.set_id") < F.col("b.set_id"))
-            & (F.col("a.component") != F.col("b.component")),
+            (F.col("a.key") == F.col("b.key"))
+            & (F.col("a.class") < F.col("b.class"))
+            & (F.col("a.component") != F.col("b.component"))
+            & enough(F.least("a.left", "b.left"), F.col("a.size") + F.col("b.size")),
         )
-        .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
+        .select(F.col("a.class").alias("a"), F.col("b.class").alias("b"))
         .distinct()
     )
 
 
 def _labelled(sketched: DataFrame, classes: DataFrame, groups: DataFrame) -> DataFrame:
-    grouped = classes.join(groups, F.col("set_id") == F.col("node"), "left").select(
-        "set_id", "doc_id", F.coalesce("component", "set_id").alias("component")
+    grouped = classes.join(groups, F.col("class") == F.col("node"), "left").select(
+        "set_id", "doc_id", F.coalesce("component", "class").alias("component")
     )
     least = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     by_class = grouped.join(least, "component").select("set_id", "component_id")
-    component: Column = F.coalesce("component_id", "doc_id")
+    component = F.coalesce("component_id", "doc_id")
     return (
         sketched.select("doc_id", "set_id", "n_shingles")
         .join(by_class, "set_id", "left")
