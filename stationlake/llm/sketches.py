@@ -144,14 +144,6 @@ def _screen(batches: Iterator[pa.RecordBatch], base: float, least: float) -> Ite
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
 
-def _with_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of classes that are not in one group yet."""
-    for side in ("a", "b"):
-        own = groups.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}"))
-        pairs = pairs.join(own, side, "left").withColumn(f"group_{side}", F.coalesce(f"group_{side}", side))
-    return pairs.where("group_a <> group_b").select("a", "b")
-
-
 def near_duplicates(
     docs: DataFrame, similarity: float = 0.75, how: Sketching = Sketching(), margin: float = 0.2
 ) -> DataFrame:
@@ -215,9 +207,6 @@ def near_duplicates(
     best = led.groupBy(F.col("class").alias("a")).agg(F.max(F.struct("weight", "leader")).alias("best"))
     links = confirmed(best.select("a", F.col("best.leader").alias("b"))).checkpoint()
     groups = connected_components(links)
-    others = led.select(F.col("class").alias("a"), F.col("leader").alias("b")).distinct()
-    links = links.union(confirmed(_with_groups(others, groups))).checkpoint()
-    groups = connected_components(links)
     links = links.union(confirmed(_across(members, groups, sets, similarity))).checkpoint()
     return _labelled(sketched, classes, connected_components(links))
 
