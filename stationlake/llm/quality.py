@@ -75,7 +75,7 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     out[:, column] = np.bincount(owner, weights=length, minlength=size) / n_words / 10
     out[:, column + 1] = per_word((length == 1) & (tail >= 6), owner)
     out[:, column + 2] = per_word(tail >= 5, owner)
-    out[:, column + 3] = np.minimum(n_words, PASSAGE_WORDS) / PASSAGE_WORDS
+    out[:, column + 3] = np.bincount(owner, minlength=size) / PASSAGE_WORDS
     return out, bounds
 
 
