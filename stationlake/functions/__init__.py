@@ -1,41 +1 @@
-"""Column expressions: parsing, classification, rounding and time zones.
-
-All of them are built from ``pyspark.sql.functions`` so they stay inside
-whole-stage code generation; none runs Python per row.
-"""
-
-from stationlake.functions.columns import (
-    aqi_category,
-    cell_key,
-    decimal_number,
-    epoch_hour,
-    exceeds,
-    half_away_round,
-    local_hour,
-    minute_timestamp,
-    non_empty,
-    registry_cell,
-    second_timestamp_utc,
-    size_band,
-    stable_mean,
-    utc_date,
-    utc_hour,
-)
-
-__all__ = [
-    "aqi_category",
-    "cell_key",
-    "decimal_number",
-    "epoch_hour",
-    "exceeds",
-    "half_away_round",
-    "local_hour",
-    "minute_timestamp",
-    "non_empty",
-    "registry_cell",
-    "second_timestamp_utc",
-    "size_band",
-    "stable_mean",
-    "utc_date",
-    "utc_hour",
-]
+"""Column expressions shared by the operators."""

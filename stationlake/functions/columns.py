@@ -133,6 +133,15 @@ def local_hour(ts: str, zone: str) -> Column:
     return F.expr(f"CAST(hour(convert_timezone('UTC', {_text(zone)}, {_name(ts)})) AS BIGINT)")
 
 
+def clock_text(column: str, size: int) -> Column:
+    """The first ``size`` characters of a naive timestamp, with a ``T`` before the time.
+
+    Formatting functions would read it in the session's zone and shift hours
+    that a clock change skips there.
+    """
+    return F.translate(F.substring(F.col(column).cast("string"), 1, size), " ", "T")
+
+
 def epoch_hour(ts: str) -> Column:
     """Whole hours since 1970-01-01 00:00 of a naive timestamp (zone-free)."""
     c = _name(ts)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.columns import epoch_hour
+from stationlake.operators.components import connected_components
 
 BLOCK_HOURS = 64
 
@@ -104,55 +105,24 @@ def undeclared_twins(fact: DataFrame, dim_city: DataFrame) -> DataFrame:
     )
 
 
-def twin_groups(
-    fact: DataFrame, dim_city: DataFrame, checkpoint: bool = True, max_rounds: int = 100
-) -> DataFrame:
+def twin_groups(fact: DataFrame, dim_city: DataFrame) -> DataFrame:
     """Effective cells: connected components of declared cells and twin pairs.
 
     Edges link each station to the smallest station id of its declared cell
     (a star per cell, which connects the cell without forming all pairs) and
-    link undeclared twins. Components are found by min-label propagation: each
-    round every station takes the smallest label among itself and its
-    neighbours, until no label changes. Labels are checkpointed every round
-    to keep the lineage short.
+    link undeclared twins.
 
     One row per station of ``dim_city``: ``group_id`` (smallest id of its
     component) and ``group_size``.
     """
     stations = dim_city.select("city_id", F.col("aqi_grid").alias("cell"))
-    cell_root = stations.groupBy("cell").agg(F.min("city_id").alias("root"))
-    cell_edges = stations.join(cell_root, "cell").select(
-        F.col("city_id").alias("src"), F.col("root").alias("dst")
-    )
-    twin_edges = undeclared_twins(fact, dim_city).select(
-        F.col("city_id_a").alias("src"), F.col("city_id_b").alias("dst")
-    )
-    directed = cell_edges.unionByName(twin_edges)
-    edges = (
-        directed.unionByName(directed.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .where(F.col("src") != F.col("dst"))
-        .distinct()
-    )
-    if checkpoint:
-        edges = edges.checkpoint()
-    labels = stations.select("city_id", F.col("city_id").alias("label"))
-    for _ in range(max_rounds):
-        offered = edges.join(labels.withColumnRenamed("city_id", "src"), "src").select(
-            F.col("dst").alias("city_id"), F.col("label").alias("offer")
-        )
-        updated = (
-            labels.join(offered.groupBy("city_id").agg(F.min("offer").alias("offer")), "city_id", "left")
-            .select("city_id", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("old"))
-        )
-        if checkpoint:
-            updated = updated.checkpoint()
-        changed = updated.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = updated.select("city_id", "label")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(
-        "city_id", F.col("label").alias("group_id"), F.col("group_size").cast("bigint")
+    cell_root = stations.groupBy("cell").agg(F.min("city_id").alias("dst"))
+    cell_edges = stations.join(cell_root, "cell").select(F.col("city_id").alias("src"), "dst")
+    twin_edges = undeclared_twins(fact, dim_city).select("city_id_a", "city_id_b")
+    labels = connected_components(cell_edges.union(twin_edges))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "component").select(
+        F.col("node").alias("city_id"), F.col("component").alias("group_id"), "group_size"
     )
 
 

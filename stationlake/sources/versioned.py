@@ -13,21 +13,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationlake.sources.tables import path_exists
+
 _DAY_GEN = r"/day=([0-9]{4}-[0-9]{2}-[0-9]{2})/gen=([0-9]+)/"
 
 
 def versions(spark: SparkSession, root: str) -> DataFrame:
     """(day, gen) of every stored version folder with data."""
-    try:
-        listing = (
-            spark.read.format("binaryFile")
-            .option("pathGlobFilter", "*.parquet")
-            .option("recursiveFileLookup", "true")
-            .load(root)
-            .select("path")
-        )
-    except Exception:
+    if not path_exists(spark, root):
         return spark.createDataFrame([], "day string, gen bigint")
+    listing = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.parquet")
+        .option("recursiveFileLookup", "true")
+        .load(root)
+        .select("path")
+    )
     return (
         listing.select(
             F.regexp_extract("path", _DAY_GEN, 1).alias("day"),

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stationlake.config import WarehouseSettings
-from stationlake.functions.columns import half_away_round, stable_mean
+from stationlake.functions.columns import stable_mean
 from stationlake.operators.marts import as_of_literal
 from stationlake.operators.staging import (
     STAGED_COLUMNS,
@@ -84,7 +84,7 @@ def _daily(staged: DataFrame, settings: WarehouseSettings) -> DataFrame:
     return observed.groupBy("city_id", F.to_date("observed_at").alias("date_key")).agg(
         F.count(F.lit(1)).alias("hours_observed"),
         stable_mean("pm2_5", 2).alias("avg_pm2_5"),
-        half_away_round(F.max("pm2_5"), 2).alias("max_pm2_5"),
+        F.max("pm2_5").alias("max_pm2_5"),
         F.count_if(F.col("pm2_5") > F.lit(settings.who_pm25)).cast("bigint").alias("hours_above_who"),
     )
 
