@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stationlake.llm.words import split_words, text_buffer
+from stationlake.llm.words import in_slices, split_words, text_buffer
 
 PASSAGE_WORDS = 64
 # Character classes whose shares describe a passage; bytes over 127 are letters of other scripts.
@@ -163,7 +163,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = 6000) -> Att
     )
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             if batch.num_rows:
                 x, bounds = passage_features(batch["text"])
                 rows = [x[a:b].astype("<f4").tobytes() for a, b in zip(bounds, bounds[1:], strict=False)]
@@ -190,7 +190,7 @@ def score_quality(docs: DataFrame, model: AttentionModel | None) -> DataFrame:
     """
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             score = np.ones(batch.num_rows)
             if batch.num_rows and model:
                 score = model.forward(*passage_features(batch["text"]))["score"]

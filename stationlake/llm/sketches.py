@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.llm.words import mix, split_words
+from stationlake.llm.words import in_slices, mix, split_words
 from stationlake.operators.components import connected_components
 from stationlake.sources.tables import checkpoint_root
 
@@ -79,7 +79,7 @@ def sketch(shingles: np.ndarray, how: Sketching) -> np.ndarray:
 
 
 def _sketch_rows(batches: Iterator[pa.RecordBatch], how: Sketching) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         sets = list(shingle_sets(pa.chunked_array([batch["text"]]), how.words))
         keys = [_set_key(s) if len(s) else None for s in sets]
         yield pa.RecordBatch.from_pydict(
@@ -98,7 +98,7 @@ def _set_key(shingles: np.ndarray) -> bytes:
 
 def _set_rows(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     """Shingle sets of the texts that are their class's own (rows may share a ``doc_id``)."""
-    for batch in batches:
+    for batch in in_slices(batches):
         found = list(shingle_sets(pa.chunked_array([batch["text"]]), words))
         own = [len(s) > 0 and _set_key(s) == k.as_py() for s, k in zip(found, batch["set_id"], strict=True)]
         batch = batch.filter(pa.array(own, pa.bool_()))
