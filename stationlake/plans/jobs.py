@@ -196,7 +196,8 @@ def run_compact(spark: SparkSession, folder: str) -> DataFrame:
     s = snapshot_settings()
     zone = shared_scratch(spark, "raw-zone")
     rawzone.write_named(read_raw_readings(spark, folder), zone)
-    return rawzone.compact_raw(spark, zone, s.as_of, keep_plain_days=4).report
+    report = rawzone.compact_raw(spark, zone, s.as_of, keep_plain_days=4).report
+    return report.select("day", "lines", "plain_lines_before", "compressed")
 
 
 def run_extract(spark: SparkSession, folder: str) -> DataFrame:
