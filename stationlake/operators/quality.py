@@ -62,6 +62,7 @@ def not_empty(table: str = "fact_hourly_air_quality") -> Check:
         "error",
         table,
         aggregate=lambda s: F.when(F.count(F.lit(1)) > 0, 0).otherwise(1),
+        note="nothing was ingested or every reading was dropped",
     )
 
 
@@ -72,7 +73,7 @@ def not_null(keys: Sequence[str] = ("city_id", "observed_at"), table="fact_hourl
             cond = F.col(k).isNull() if cond is None else cond | F.col(k).isNull()
         return F.count_if(cond)
 
-    return Check("no null keys", "error", table, aggregate=agg)
+    return Check("no null keys", "error", table, aggregate=agg, note="readings belong to no station or hour")
 
 
 def unique(keys: Sequence[str] = ("city_id", "observed_at"), table="fact_hourly_air_quality") -> Check:
@@ -82,7 +83,7 @@ def unique(keys: Sequence[str] = ("city_id", "observed_at"), table="fact_hourly_
         dup = t[table].groupBy(*keys).count().where(F.col("count") > 1)
         return dup.agg(F.count(F.lit(1)).alias("value"))
 
-    return Check("grain is unique", "error", table, frame=frame)
+    return Check("grain is unique", "error", table, frame=frame, note="repeated station-hours distort every mean")
 
 
 def references(
@@ -93,7 +94,7 @@ def references(
     def frame(t: Tables, _s):
         return orphans(t[table], t[parent], [key]).agg(F.count(F.lit(1)).alias("value"))
 
-    return Check("referential integrity", "error", table, frame=frame)
+    return Check("referential integrity", "error", table, frame=frame, note="readings of stations missing from the registry")
 
 
 def in_range(
@@ -107,6 +108,7 @@ def in_range(
         aggregate=lambda s: F.count_if(
             F.col(column).isNotNull() & ~F.col(column).between(lo, hi)
         ),
+        note=f"values outside {lo:g} to {hi:g} point to a broken sensor or a changed unit",
     )
 
 
@@ -116,6 +118,7 @@ def latest_not_future(table: str = "mart_latest_city") -> Check:
         "error",
         table,
         aggregate=lambda s: F.count_if(F.col("observed_at") > as_of_literal(s.as_of)),
+        note="forecast hours are shown as current air",
     )
 
 
@@ -125,6 +128,7 @@ def daily_not_future(table: str = "mart_daily_city") -> Check:
         "error",
         table,
         aggregate=lambda s: F.count_if(F.col("date_key") > F.lit(s.as_of.date())),
+        note="forecast hours count in the daily means",
     )
 
 
@@ -135,7 +139,7 @@ def fresh(table: str = "fact_hourly_air_quality") -> Check:
         bound = as_of_literal(s.as_of - timedelta(hours=s.fresh_hours))
         return F.when(F.max("ingested_at") > bound, 0).otherwise(1)
 
-    return Check("data is fresh", "error", table, aggregate=agg)
+    return Check("data is fresh", "error", table, aggregate=agg, note="ingestion has stopped")
 
 
 def coverage(table: str = "fact_hourly_air_quality") -> Check:
@@ -146,7 +150,7 @@ def coverage(table: str = "fact_hourly_air_quality") -> Check:
         recent = F.count_distinct(F.when(F.col("observed_at") > bound, F.col("city_id")))
         return F.when(recent >= s.coverage_min_stations, 0).otherwise(1)
 
-    return Check("all cities reporting", "warn", table, aggregate=agg)
+    return Check("all cities reporting", "warn", table, aggregate=agg, note="too few stations sent recent readings")
 
 
 def no_twins(table: str = "fact_hourly_air_quality") -> Check:
@@ -157,7 +161,8 @@ def no_twins(table: str = "fact_hourly_air_quality") -> Check:
 
         return undeclared_twins(t[table], t["dim_city"]).agg(F.count(F.lit(1)).alias("value"))
 
-    return Check("no undeclared duplicate grid cells", "warn", table, frame=frame)
+    note = "stations of one grid cell count as independent measurements"
+    return Check("no undeclared duplicate grid cells", "warn", table, frame=frame, note=note)
 
 
 def null_rate(table: str = "fact_hourly_air_quality", column: str = "pm2_5") -> Check:
@@ -167,7 +172,7 @@ def null_rate(table: str = "fact_hourly_air_quality", column: str = "pm2_5") ->
         share = F.try_divide(F.count_if(F.col(column).isNull()), F.count(F.lit(1)))
         return F.when(share < F.lit(s.null_rate_limit), 0).otherwise(1)
 
-    return Check("pm2_5 mostly populated", "warn", table, aggregate=agg)
+    return Check("pm2_5 mostly populated", "warn", table, aggregate=agg, note="means rest on few readings")
 
 
 def default_suite(settings: WarehouseSettings | None = None) -> list[Check]:
@@ -272,7 +277,7 @@ def enforce(report: DataFrame) -> list[dict]:
     """
     rows = [r.asDict() for r in report.orderBy("position").collect()]
     failed = [
-        f"{r['check_name']} (value {r['value']})"
+        f"{r['check_name']} (value {r['value']})" + (f": {r['note']}" if r["note"] else "")
         for r in rows
         if r["severity"] == "error" and not r["passed"]
     ]

@@ -9,7 +9,7 @@ the whole row of the newest ingest, so a newer null replaces an older value.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,32 +75,32 @@ def latest_readings(
     known: DataFrame | None = None,
     measures: Sequence[str] = MEASURES,
     observed_until: datetime | None = None,
+    observed_from: date | None = None,
 ) -> DataFrame:
     """Typed raw rows reduced to the latest version of each station-hour.
 
-    ``known`` (a frame of ``city_id``) keeps only those stations, and
-    ``observed_until`` only hours up to that time; both filters run before
-    the version shuffle or window, since every version of a key shares its
-    station and hour. ``measures`` names the warehouse measures to return.
-
-    One shuffle: the raw text rows are clustered by their key text
-    (``city_id``, ``observed_at``) and the window runs on the same text key,
-    so Spark adds no second exchange (the text key is equivalent to the typed
-    one because the timestamp format is strict). Timestamps are parsed
-    strictly for every row; ties on the ingest stamp are broken by the raw
-    measure texts, a total order over whole rows that needs no parsing; and
-    only the winners' requested measures are parsed, after the window.
+    ``known`` (a frame of ``city_id``) keeps only those stations,
+    ``observed_until`` only hours up to that time and ``observed_from`` only
+    hours from that date on. These filters run before the version window, since
+    every version of a key shares its station and hour; the date bound is
+    compared as text, so the scan can skip files. ``measures`` names the
+    warehouse measures to return.
+
+    One shuffle, by the key text (equivalent to the typed key because the
+    timestamp format is strict). Each task drops the versions it can see
+    are superseded before the shuffle. Ties on the ingest stamp are broken by the
+    raw measure texts, a total order over whole rows that needs no parsing; only
+    the winners' requested measures are parsed, after the window.
     """
     keyed = raw.where(F.col("city_id").isNotNull() & F.col("observed_at").isNotNull())
     if known is not None:
         keyed = keyed.join(known.select("city_id"), "city_id", "left_semi")
+    if observed_from is not None:
+        keyed = keyed.where(F.col("observed_at") >= F.lit(observed_from.isoformat()))
     # Without measures to return, every row tied on the newest stamp gives
     # the same output, so the measure texts are neither read nor shuffled.
     carried = RAW_MEASURES if any(m in measures for m in MEASURES) else ()
-    clustered = keyed.select("city_id", "observed_at", "ingested_at", *carried).repartition(
-        "city_id", "observed_at"
-    )
-    stamped = clustered.select(
+    stamped = keyed.select(
         "city_id",
         F.col("observed_at").alias("_observed_text"),
         minute_timestamp("observed_at").alias("observed_at"),

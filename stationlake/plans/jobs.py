@@ -19,18 +19,17 @@ folder under the session's shared scratch area.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.config import RAW_COLUMNS, RAW_MEASURES, WarehouseSettings
 from stationlake.operators import cells, marts, quality
-from stationlake.plans.queries import snapshot_settings
+from stationlake.plans.queries import SNAPSHOT_AS_OF
 from stationlake.plans.warehouse import (
     WAREHOUSE_TABLES,
     Warehouse,
-    readings_fact,
-    registry_dimension,
     save_warehouse,
 )
 from stationlake.sources import exports, payloads, rawzone
@@ -95,14 +94,18 @@ def check(warehouse: Warehouse, stations: DataFrame, settings: WarehouseSettings
     return quality.run_checks(tables, quality.default_suite(settings), settings)
 
 
+def publish_csv(warehouse: Warehouse, out: str) -> dict[str, DataFrame]:
+    """Write the four marts as CSV under ``out``; the written lines of each."""
+    return {
+        table: exports.export_csv(getattr(warehouse, table), f"{out}/{table}.csv", order)
+        for table, order in exports.EXPORT_ORDERS.items()
+    }
+
+
 def publish(warehouse: Warehouse, report_rows: list[dict], settings: WarehouseSettings, out: str) -> dict[str, str]:
     """Write the four CSV exports and the JSON bundle; return their paths."""
     spark = warehouse.fact_hourly_air_quality.sparkSession
-    written = {}
-    for table, order in exports.EXPORT_ORDERS.items():
-        path = f"{out}/{table}.csv"
-        exports.export_csv(getattr(warehouse, table), path, order)
-        written[table] = path
+    written = {table: f"{out}/{table}.csv" for table in publish_csv(warehouse, out)}
     report = spark.createDataFrame(report_rows) if report_rows else None
     daily = cells.daily_feed(warehouse.mart_daily_city, settings.as_of, settings.trend_days)
     profile = cells.profile_feed(warehouse.mart_hourly_profile)
@@ -191,25 +194,25 @@ def raw_zone_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return rawzone.read_raw(spark, zone).select(*RAW_COLUMNS, "source_file")
 
 
-def run_compact(spark: SparkSession, folder: str) -> DataFrame:
+def run_compact(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """Lay the raw rows out as a zone, archive its closed days; the per-day report."""
-    s = snapshot_settings()
+    s = WarehouseSettings(as_of)
     zone = shared_scratch(spark, "raw-zone")
     rawzone.write_named(read_raw_readings(spark, folder), zone)
     report = rawzone.compact_raw(spark, zone, s.as_of, keep_plain_days=4).report
     return report.select("day", "lines", "plain_lines_before", "compressed")
 
 
-def run_extract(spark: SparkSession, folder: str) -> DataFrame:
+def run_extract(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """Ingest every logged fetch run into a fresh raw zone; the appended rows."""
-    s = snapshot_settings()
+    s = WarehouseSettings(as_of)
     zone = shared_scratch(spark, "raw-zone")
     return extract(spark, read_feed_payloads(spark, folder), zone, s).rows
 
 
-def run_transform(spark: SparkSession, folder: str) -> DataFrame:
+def run_transform(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """Rebuild the warehouse; one row per written table with its row count."""
-    s = snapshot_settings()
+    s = WarehouseSettings(as_of)
     wh = transform(
         spark, read_raw_readings(spark, folder), read_stations(spark, folder), s,
         shared_scratch(spark, "warehouse"),
@@ -223,17 +226,17 @@ def run_transform(spark: SparkSession, folder: str) -> DataFrame:
     return counts
 
 
-def run_test(spark: SparkSession, folder: str) -> DataFrame:
+def run_test(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """Rebuild and run the twelve checks; the report in suite order."""
-    s = snapshot_settings()
+    s = WarehouseSettings(as_of)
     stations = read_stations(spark, folder)
     wh = transform(spark, read_raw_readings(spark, folder), stations, s, shared_scratch(spark, "warehouse"))
     return check(wh, stations, s)
 
 
-def run_build(spark: SparkSession, folder: str) -> DataFrame:
+def run_build(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """Rebuild, check, gate and publish; the written files with their line counts."""
-    s = snapshot_settings()
+    s = WarehouseSettings(as_of)
     root = shared_scratch(spark, "build")
     _, _, written = build(spark, read_raw_readings(spark, folder), read_stations(spark, folder), s, root)
     return _manifest(spark, written)
@@ -258,9 +261,9 @@ def _zone_with_raw(spark: SparkSession, folder: str) -> str:
     return zone
 
 
-def run_all(spark: SparkSession, folder: str) -> DataFrame:
+def run_all(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """The scheduled refresh over the raw zone and the logged runs; the health row."""
-    s = snapshot_settings()
+    s = WarehouseSettings(as_of)
     zone = _zone_with_raw(spark, folder)
     extract(spark, read_feed_payloads(spark, folder), zone, s)
     raw = rawzone.read_raw(spark, zone)
@@ -268,9 +271,9 @@ def run_all(spark: SparkSession, folder: str) -> DataFrame:
     return wh.mart_warehouse_health
 
 
-def run_backfill(spark: SparkSession, folder: str) -> DataFrame:
+def run_backfill(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """The 30-day backfill run appended and rebuilt; the latest readings it supplies."""
-    s = snapshot_settings()
+    s = WarehouseSettings(as_of)
     fetched = read_feed_payloads(spark, folder).where(F.col("past_days") == 30)
     zone = _zone_with_raw(spark, folder)
     extract(spark, fetched, zone, s)
@@ -281,20 +284,21 @@ def run_backfill(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def export_csv(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
+    """Rebuild, check, and publish the four marts as CSV; the hourly profile's numbered lines.
 
-def export_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """The hourly-profile mart published as CSV; the written lines, numbered."""
-    s = snapshot_settings()
-    raw, stations = read_raw_readings(spark, folder), read_stations(spark, folder)
-    fact = readings_fact(raw, stations, s, ("pm2_5", "us_aqi"), observed_only=True)
-    profile = marts.mart_hourly_profile(fact, registry_dimension(stations, s), s.as_of)
-    path = f"{shared_scratch(spark, 'exports')}/mart_hourly_profile.csv"
-    return exports.export_csv(profile, path, exports.EXPORT_ORDERS["mart_hourly_profile"])
+    Nothing is written when an error-level check fails.
+    """
+    s = WarehouseSettings(as_of)
+    stations = read_stations(spark, folder)
+    wh = transform(spark, read_raw_readings(spark, folder), stations, s, shared_scratch(spark, "warehouse"))
+    quality.enforce(check(wh, stations, s))
+    return publish_csv(wh, shared_scratch(spark, "exports"))["mart_hourly_profile"]
 
 
-def export_bundle(spark: SparkSession, folder: str) -> DataFrame:
+def export_bundle(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """The dashboard bundle of a rebuilt, checked warehouse; one row with the document."""
-    s = snapshot_settings()
+    s = WarehouseSettings(as_of)
     stations = read_stations(spark, folder)
     wh = transform(spark, read_raw_readings(spark, folder), stations, s, shared_scratch(spark, "warehouse"))
     rows = quality.enforce(check(wh, stations, s))

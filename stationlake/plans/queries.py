@@ -6,13 +6,13 @@ and returns a DataFrame. Jobs that produce a warehouse table write it (to a
 fresh folder under the session's shared scratch area) and return the stored
 table, so what a caller reads is what was written.
 
-``SNAPSHOT_AS_OF`` is the clock of the shipped snapshot: its newest ingest is
-just before 2026-04-30 20:00 UTC, so later hours are forecasts.
+Hours after ``as_of`` are forecasts. Pass the current UTC time for live data; the
+default, ``SNAPSHOT_AS_OF``, is the clock of snapshots that end with April 2026.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -46,9 +46,10 @@ def _fact(
     settings: WarehouseSettings,
     measures=MEASURES,
     observed: bool = False,
+    since: date | None = None,
 ) -> DataFrame:
     return readings_fact(
-        read_raw_readings(spark, folder), read_stations(spark, folder), settings, measures, observed
+        read_raw_readings(spark, folder), read_stations(spark, folder), settings, measures, observed, since
     )
 
 
@@ -111,72 +112,72 @@ def dim_date(spark: SparkSession, folder: str) -> DataFrame:
     return _stored(spark, star.dim_date(typed), "dim_date")
 
 
-def fact_hourly(spark: SparkSession, folder: str) -> DataFrame:
+def fact_hourly(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """Hourly fact of registered stations, written as ``fact_hourly_air_quality``."""
-    fact = _fact(spark, folder, snapshot_settings())
+    fact = _fact(spark, folder, WarehouseSettings(as_of))
     return _stored(spark, fact, "fact_hourly_air_quality")
 
 
 # --- marts -------------------------------------------------------------------------
 
 
-def mart_daily_city(spark: SparkSession, folder: str) -> DataFrame:
+def mart_daily_city(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """Daily per-station summary of observed hours, written as ``mart_daily_city``."""
-    s = snapshot_settings()
+    s = WarehouseSettings(as_of)
     mart = marts.mart_daily_city(
         _fact(spark, folder, s, DAILY_MEASURES, observed=True), _cities(spark, folder, s), s.as_of
     )
     return _stored(spark, mart, "mart_daily_city")
 
 
-def mart_latest_city(spark: SparkSession, folder: str) -> DataFrame:
+def mart_latest_city(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """Newest observed reading per station, written as ``mart_latest_city``."""
-    s = snapshot_settings()
+    s = WarehouseSettings(as_of)
     mart = marts.mart_latest_city(
         _fact(spark, folder, s, LATEST_MEASURES, observed=True), _cities(spark, folder, s), s.as_of
     )
     return _stored(spark, mart, "mart_latest_city")
 
 
-def mart_hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
+def mart_hourly_profile(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """Local-hour profile per station name and cell, written as ``mart_hourly_profile``."""
-    s = snapshot_settings()
+    s = WarehouseSettings(as_of)
     mart = marts.mart_hourly_profile(
         _fact(spark, folder, s, PM_AQI, observed=True), _cities(spark, folder, s), s.as_of
     )
     return _stored(spark, mart, "mart_hourly_profile")
 
 
-def mart_warehouse_health(spark: SparkSession, folder: str) -> DataFrame:
+def mart_warehouse_health(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """One-row fact health summary, written as ``mart_warehouse_health``."""
-    s = snapshot_settings()
+    s = WarehouseSettings(as_of)
     mart = marts.mart_warehouse_health(_fact(spark, folder, s, ()), s.as_of)
     return _stored(spark, mart, "mart_warehouse_health")
 
 
-def station_gaps(spark: SparkSession, folder: str) -> DataFrame:
+def station_gaps(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """Runs of missing observed hours per station (outages and late repairs)."""
-    s = snapshot_settings()
+    s = WarehouseSettings(as_of)
     return marts.station_gaps(_fact(spark, folder, s, (), observed=True), s.as_of)
 
 
-def approx_warehouse_health(spark: SparkSession, folder: str) -> DataFrame:
+def approx_warehouse_health(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """Fact health summary with a sketched station count."""
-    s = snapshot_settings()
+    s = WarehouseSettings(as_of)
     return marts.approx_warehouse_health(_fact(spark, folder, s, ()))
 
 
-def rank_cities(spark: SparkSession, folder: str) -> DataFrame:
+def rank_cities(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """Station names ranked by mean daily PM2.5, worst first."""
-    s = snapshot_settings()
+    s = WarehouseSettings(as_of)
     return marts.rank_cities(
         _fact(spark, folder, s, DAILY_MEASURES, observed=True), _cities(spark, folder, s), s.as_of
     )
 
 
-def weekend_by_governorate(spark: SparkSession, folder: str) -> DataFrame:
+def weekend_by_governorate(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """Weekday against weekend PM2.5 per governorate."""
-    s = snapshot_settings()
+    s = WarehouseSettings(as_of)
     raw = read_raw_readings(spark, folder)
     dates = star.dim_date(staging.type_readings(raw))
     return marts.weekend_by_governorate(
@@ -196,38 +197,38 @@ def _latest(spark: SparkSession, folder: str, s: WarehouseSettings) -> DataFrame
     )
 
 
-def latest_feed(spark: SparkSession, folder: str) -> DataFrame:
+def latest_feed(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """Latest reading per station, numbered worst air first."""
-    return cells.latest_feed(_latest(spark, folder, snapshot_settings()))
+    return cells.latest_feed(_latest(spark, folder, WarehouseSettings(as_of)))
 
 
-def worst_station(spark: SparkSession, folder: str) -> DataFrame:
+def worst_station(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """The station with the highest current AQI."""
-    return cells.worst_station(_latest(spark, folder, snapshot_settings()))
+    return cells.worst_station(_latest(spark, folder, WarehouseSettings(as_of)))
 
 
-def shared_cells(spark: SparkSession, folder: str) -> DataFrame:
+def shared_cells(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """Latest readings flagged when their cell holds several stations."""
-    return cells.shared_cells(_latest(spark, folder, snapshot_settings()))
+    return cells.shared_cells(_latest(spark, folder, WarehouseSettings(as_of)))
 
 
-def cell_mean(spark: SparkSession, folder: str) -> DataFrame:
+def cell_mean(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """Mean AQI with one vote per grid cell."""
-    return cells.cell_mean(_latest(spark, folder, snapshot_settings()))
+    return cells.cell_mean(_latest(spark, folder, WarehouseSettings(as_of)))
 
 
-def headline_kpis(spark: SparkSession, folder: str) -> DataFrame:
+def headline_kpis(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """Dashboard headline figures."""
-    s = snapshot_settings()
+    s = WarehouseSettings(as_of)
     fact = _fact(spark, folder, s, LATEST_MEASURES)
     latest = marts.mart_latest_city(fact, _cities(spark, folder, s), s.as_of)
     return cells.headline_kpis(fact, latest)
 
 
 def _daily_feed(spark: SparkSession, folder: str, s: WarehouseSettings) -> DataFrame:
-    daily = marts.mart_daily_city(
-        _fact(spark, folder, s, DAILY_MEASURES, observed=True), _cities(spark, folder, s), s.as_of
-    )
+    since = s.as_of.date() - timedelta(days=s.trend_days - 1)
+    fact = _fact(spark, folder, s, DAILY_MEASURES, observed=True, since=since)
+    daily = marts.mart_daily_city(fact, _cities(spark, folder, s), s.as_of)
     return cells.daily_feed(daily, s.as_of, s.trend_days)
 
 
@@ -238,66 +239,66 @@ def _profile_feed(spark: SparkSession, folder: str, s: WarehouseSettings) -> Dat
     return cells.profile_feed(profile)
 
 
-def daily_feed(spark: SparkSession, folder: str) -> DataFrame:
+def daily_feed(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """Daily means of the last 14 dates per station name and cell."""
-    return _daily_feed(spark, folder, snapshot_settings())
+    return _daily_feed(spark, folder, WarehouseSettings(as_of))
 
 
-def profile_feed(spark: SparkSession, folder: str) -> DataFrame:
+def profile_feed(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """Local-hour PM2.5 means per station name and cell."""
-    return _profile_feed(spark, folder, snapshot_settings())
+    return _profile_feed(spark, folder, WarehouseSettings(as_of))
 
 
-def cell_trend(spark: SparkSession, folder: str) -> DataFrame:
+def cell_trend(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """Per-cell daily PM2.5 series over the last 14 dates."""
-    return cells.cell_trend(_daily_feed(spark, folder, snapshot_settings()))
+    return cells.cell_trend(_daily_feed(spark, folder, WarehouseSettings(as_of)))
 
 
-def cell_trend_wide(spark: SparkSession, folder: str) -> DataFrame:
+def cell_trend_wide(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """Per-cell trend with one column per date."""
-    return cells.cell_trend_wide(cells.cell_trend(_daily_feed(spark, folder, snapshot_settings())))
+    return cells.cell_trend_wide(cells.cell_trend(_daily_feed(spark, folder, WarehouseSettings(as_of))))
 
 
-def cell_profile(spark: SparkSession, folder: str) -> DataFrame:
+def cell_profile(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """Per-cell PM2.5 profile over the 24 local hours."""
-    return cells.cell_profile(_profile_feed(spark, folder, snapshot_settings()))
+    return cells.cell_profile(_profile_feed(spark, folder, WarehouseSettings(as_of)))
 
 
-def cell_labels(spark: SparkSession, folder: str) -> DataFrame:
+def cell_labels(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """Sorted station names of every dashboard cell."""
-    return cells.cell_labels(_latest(spark, folder, snapshot_settings()))
+    return cells.cell_labels(_latest(spark, folder, WarehouseSettings(as_of)))
 
 
-def cell_ordinals(spark: SparkSession, folder: str) -> DataFrame:
+def cell_ordinals(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """Stable index and palette slot of every labelled cell."""
-    return cells.cell_ordinals(cells.cell_labels(_latest(spark, folder, snapshot_settings())))
+    return cells.cell_ordinals(cells.cell_labels(_latest(spark, folder, WarehouseSettings(as_of))))
 
 
 # --- co-located stations ----------------------------------------------------------
 
 
-def aligned_pairs(spark: SparkSession, folder: str) -> DataFrame:
+def aligned_pairs(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """Shared and equal hours of every station pair in different cells."""
-    s = snapshot_settings()
+    s = WarehouseSettings(as_of)
     return twins.aligned_pairs(_fact(spark, folder, s, PM_AQI), _cities(spark, folder, s))
 
 
-def undeclared_twins(spark: SparkSession, folder: str) -> DataFrame:
+def undeclared_twins(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """Station pairs in different cells equal on every shared hour."""
-    s = snapshot_settings()
+    s = WarehouseSettings(as_of)
     return twins.undeclared_twins(_fact(spark, folder, s, PM_AQI), _cities(spark, folder, s))
 
 
-def twin_groups(spark: SparkSession, folder: str) -> DataFrame:
+def twin_groups(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """Effective cells: components of declared cells and twin pairs."""
-    s = snapshot_settings()
+    s = WarehouseSettings(as_of)
     shared_scratch(spark, "twin-groups")  # makes sure a checkpoint folder exists
     return twins.twin_groups(_fact(spark, folder, s, PM_AQI), _cities(spark, folder, s))
 
 
-def approx_undeclared_twins(spark: SparkSession, folder: str) -> DataFrame:
+def approx_undeclared_twins(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """Likely twin pairs from MinHash signatures."""
-    s = snapshot_settings()
+    s = WarehouseSettings(as_of)
     return twins.approx_undeclared_twins(_fact(spark, folder, s, PM_AQI), _cities(spark, folder, s))
 
 
@@ -321,80 +322,80 @@ def check_tables(spark: SparkSession, folder: str, s: WarehouseSettings) -> dict
     }
 
 
-def _single_check(spark: SparkSession, folder: str, position: int) -> DataFrame:
-    s = snapshot_settings()
+def _single_check(spark: SparkSession, folder: str, position: int, as_of: datetime) -> DataFrame:
+    s = WarehouseSettings(as_of)
     check = quality.default_suite(s)[position - 1]
     report = quality.run_checks(check_tables(spark, folder, s), [check], s)
     return report.select(*quality.REPORT_COLUMNS)
 
 
-def check_fact_not_empty(spark: SparkSession, folder: str) -> DataFrame:
+def check_fact_not_empty(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """Error check: the fact has rows."""
-    return _single_check(spark, folder, 1)
+    return _single_check(spark, folder, 1, as_of)
 
 
-def check_null_keys(spark: SparkSession, folder: str) -> DataFrame:
+def check_null_keys(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """Error check: fact rows with a null key."""
-    return _single_check(spark, folder, 2)
+    return _single_check(spark, folder, 2, as_of)
 
 
-def check_unique_grain(spark: SparkSession, folder: str) -> DataFrame:
+def check_unique_grain(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """Error check: station-hour keys held by several fact rows."""
-    return _single_check(spark, folder, 3)
+    return _single_check(spark, folder, 3, as_of)
 
 
-def check_referential_integrity(spark: SparkSession, folder: str) -> DataFrame:
+def check_referential_integrity(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """Error check: fact rows of unregistered stations."""
-    return _single_check(spark, folder, 4)
+    return _single_check(spark, folder, 4, as_of)
 
 
-def check_pm25_range(spark: SparkSession, folder: str) -> DataFrame:
+def check_pm25_range(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """Error check: PM2.5 values outside 0 to 2000."""
-    return _single_check(spark, folder, 5)
+    return _single_check(spark, folder, 5, as_of)
 
 
-def check_temperature_range(spark: SparkSession, folder: str) -> DataFrame:
+def check_temperature_range(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """Error check: temperatures outside -20 to 60 degrees C."""
-    return _single_check(spark, folder, 6)
+    return _single_check(spark, folder, 6, as_of)
 
 
-def check_latest_not_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def check_latest_not_forecast(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """Error check: latest mart rows after the clock."""
-    return _single_check(spark, folder, 7)
+    return _single_check(spark, folder, 7, as_of)
 
 
-def check_daily_not_future(spark: SparkSession, folder: str) -> DataFrame:
+def check_daily_not_future(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """Error check: daily mart rows dated after today."""
-    return _single_check(spark, folder, 8)
+    return _single_check(spark, folder, 8, as_of)
 
 
-def check_freshness(spark: SparkSession, folder: str) -> DataFrame:
+def check_freshness(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """Error check: the newest ingest is recent."""
-    return _single_check(spark, folder, 9)
+    return _single_check(spark, folder, 9, as_of)
 
 
-def check_station_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def check_station_coverage(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """Warning check: enough stations reported in the last 48 hours."""
-    return _single_check(spark, folder, 10)
+    return _single_check(spark, folder, 10, as_of)
 
 
-def check_undeclared_twins(spark: SparkSession, folder: str) -> DataFrame:
+def check_undeclared_twins(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """Warning check: undeclared twin pairs."""
-    return _single_check(spark, folder, 11)
+    return _single_check(spark, folder, 11, as_of)
 
 
-def check_pm25_null_rate(spark: SparkSession, folder: str) -> DataFrame:
+def check_pm25_null_rate(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """Warning check: PM2.5 mostly populated."""
-    return _single_check(spark, folder, 12)
+    return _single_check(spark, folder, 12, as_of)
 
 
-def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
+def quality_gate(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """All twelve checks in suite order, with the verdict of the gate.
 
     Returns the report with a ``blocks_publishing`` column: true on every row
     when an error-level check failed (the job would stop before exporting).
     """
-    s = snapshot_settings()
+    s = WarehouseSettings(as_of)
     report = quality.run_checks(check_tables(spark, folder, s), quality.default_suite(s), s)
     # The report holds one row per check, so one window over it is small.
     failed_error = (F.col("severity") == "error") & ~F.col("passed")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,17 +60,18 @@ def readings_fact(
     settings: WarehouseSettings,
     measures: Sequence[str] = MEASURES,
     observed_only: bool = False,
+    observed_from: date | None = None,
 ) -> DataFrame:
     """The hourly fact straight from raw rows.
 
-    The registry filter (and, for observation marts, the ``as_of`` bound)
-    runs before the latest-version shuffle: the version key contains the
+    The registry filter, the ``as_of`` bound of observation marts and the
+    optional first date run before the latest-version shuffle: the version key contains the
     station and the hour, so dropping those rows first gives the same result
     and shuffles less. Only the requested measures are parsed.
     """
     keys = registry_keys(stations, settings)
     until = settings.as_of if observed_only else None
-    staged = latest_readings(raw, keys, measures, until)
+    staged = latest_readings(raw, keys, measures, until, observed_from)
     return fact_hourly(staged, keys, settings.local_zone, settings.who_pm25)
 
 

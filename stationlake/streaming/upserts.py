@@ -20,7 +20,9 @@ the same rows: the stored result is exactly-once.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -149,14 +151,19 @@ def start_upserts(
     settings: WarehouseSettings,
     checkpoint: str,
     available_now: bool = True,
+    clock: Callable[[], datetime] | None = None,
 ) -> StreamingQuery:
-    """Start folding a raw-row stream into the stored tables with checkpointed progress."""
-    writer = (
-        stream.writeStream.foreachBatch(
-            lambda df, batch_id: fold_batch(df, batch_id, tables, stations, settings)
-        )
-        .option("checkpointLocation", checkpoint)
-    )
+    """Start folding a raw-row stream into the stored tables with checkpointed progress.
+
+    A long-running stream needs a ``clock`` that gives the current UTC time: each
+    micro-batch then tells observations from forecasts by it, not by ``settings.as_of``.
+    """
+
+    def fold(rows: DataFrame, batch_id: int) -> None:
+        now = replace(settings, as_of=clock()) if clock else settings
+        fold_batch(rows, batch_id, tables, stations, now)
+
+    writer = stream.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
