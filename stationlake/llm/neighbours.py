@@ -1,19 +1,16 @@
-"""Near-equal embeddings, found through navigable small-world graphs.
+"""Near-equal embeddings, found by comparing all vectors of a label.
 
-Vectors are dealt to shards of bounded size. Each shard gets a hierarchical
-graph: every level links a vector to near and differently placed others, and
-higher levels hold fewer vectors for long steps. All vectors are searched in all
-shards of their label. A search keeps a beam of the best vectors met; it is
-widened when it is full of links, and for the whole shard when an audit against
-a full scan finds that too few links come back. The widest beam is the shard
-itself, which is a full scan.
+Vectors are dealt to shards of bounded size, and every pair of shards is
+compared in full with matrix products, one block of rows at a time, so no link
+is missed. A graph index that looks at a part of each shard takes longer at
+this shard size and finds fewer links. Links are counted and joined to
+components where they are found; they are never stored one by one.
 """
 
 from __future__ import annotations
 
 import io
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,159 +20,9 @@ from pyspark.sql import functions as F
 from stationlake.operators.components import connected_components
 from stationlake.sources.tables import checkpoint_root
 
-NEIGHBOURS = 12
 _BATCH = 256
 
 
-@dataclass
-class SmallWorld:
-    """Unit vectors and, per level from the lowest, a table of neighbours (-1: none)."""
-
-    vectors: np.ndarray
-    levels: list[np.ndarray]
-    entry: int
-
-    def descend(self, queries: np.ndarray, stop: int) -> np.ndarray:
-        """Nearest vector met on the levels above ``stop``, as a start for the next."""
-        at = np.full(len(queries), self.entry)
-        for table in self.levels[:stop:-1]:
-            at = self.beam(queries, at, table, 1)[0][:, 0]
-        return at
-
-    def beam(self, queries: np.ndarray, start: np.ndarray, table: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Best ``width`` vectors met from ``start``, with similarities; best first, -1 where fewer."""
-        n, rows = len(queries), np.arange(len(queries))[:, None]
-        met = np.zeros((n, len(self.vectors) + 1), bool)
-        met[:, -1] = True
-        met[rows[:, 0], start] = True
-        ids = np.full((n, width), -1)
-        near = np.full((n, width), -2.0, np.float32)
-        done = np.ones((n, width), bool)
-        ids[:, 0], near[:, 0], done[:, 0] = start, (self.vectors[start] * queries).sum(axis=1), False
-        steps = min(4, width)
-        while not done.all():
-            pick = np.argsort(np.where(done, 3.0, -near), axis=1)[:, :steps]
-            fresh = ~np.take_along_axis(done, pick, axis=1)
-            np.put_along_axis(done, pick, True, axis=1)
-            seen = np.where(fresh[:, :, None], table[np.take_along_axis(ids, pick, axis=1)], -1).reshape(n, -1)
-            seen = np.sort(seen, axis=1)
-            seen[:, 1:][seen[:, 1:] == seen[:, :-1]] = -1
-            seen[met[rows, seen]] = -1
-            met[rows, seen] = True
-            found = np.einsum("qkd,qd->qk", self.vectors[seen], queries)
-            found[seen < 0] = -2
-            every = np.concatenate([near, found], axis=1)
-            best = np.argsort(-every, axis=1)[:, :width]
-            near = np.take_along_axis(every, best, axis=1)
-            ids = np.take_along_axis(np.concatenate([ids, seen], axis=1), best, axis=1)
-            done = np.take_along_axis(np.concatenate([done, seen < 0], axis=1), best, axis=1)
-        return ids, near
-
-
-def _spread_out(vectors: np.ndarray, ids: np.ndarray, near: np.ndarray, count: int) -> np.ndarray:
-    """For each row up to ``count`` of its candidates, nearest first, that are nearer to it than to each other.
-
-    Free places are filled with the nearest of the rest.
-    """
-    order = np.argsort(-near, axis=1)
-    ids, near = np.take_along_axis(ids, order, axis=1), np.take_along_axis(near, order, axis=1)
-    held = vectors[ids]
-    between = np.einsum("qid,qjd->qij", held, held)
-    taken = np.zeros(ids.shape, bool)
-    for i in range(ids.shape[1]):
-        nearest = np.where(taken, between[:, i], -2).max(axis=1)
-        taken[:, i] = (ids[:, i] >= 0) & (nearest < near[:, i]) & (taken.sum(axis=1) < count)
-    first = np.argsort(np.where(ids < 0, 2, 1 - taken), axis=1, kind="stable")[:, :count]
-    return np.take_along_axis(ids, first, axis=1)
-
-
-def build_graph(vectors: np.ndarray, width: int = 32, seed: int = 1) -> SmallWorld:
-    """Insert unit ``vectors`` in batches; each batch is linked to the graph so far and to itself."""
-    n = len(vectors)
-    rng = np.random.default_rng(seed)
-    height = np.floor(-np.log(rng.random(n)) / np.log(NEIGHBOURS)).astype(int)
-    height[0] = max(height.max(), 0)
-    tables = [np.full((n + 1, NEIGHBOURS * (2 if level == 0 else 1)), -1) for level in range(height[0] + 1)]
-    graph = SmallWorld(vectors, tables, 0)
-    edge = 1
-    while edge < n:
-        batch = np.arange(edge, min(n, edge + min(_BATCH, edge)))
-        edge = batch[-1] + 1
-        start = np.zeros(len(batch), int)
-        for level in range(len(tables) - 1, -1, -1):
-            ids, near = graph.beam(vectors[batch], start, tables[level], width)
-            start = ids[:, 0]
-            here = height[batch] >= level
-            new = batch[here]
-            if not len(new):
-                continue
-            among = vectors[new] @ vectors[new].T
-            np.fill_diagonal(among, -2)
-            peers = np.argsort(-among, axis=1)[:, : width // 2]
-            ids = np.concatenate([ids[here], new[peers]], axis=1)
-            near = np.concatenate([near[here], np.take_along_axis(among, peers, axis=1)], axis=1)
-            ids[near < -1.5] = -1
-            chosen = _spread_out(vectors, ids, near, NEIGHBOURS)
-            tables[level][new, : chosen.shape[1]] = chosen
-            _link_back(vectors, tables[level], new, chosen)
-    return graph
-
-
-def _link_back(vectors: np.ndarray, table: np.ndarray, new: np.ndarray, chosen: np.ndarray) -> None:
-    """Add the links to ``new`` at their other ends, thinning out full rows."""
-    source, target = np.repeat(new, chosen.shape[1]), chosen.ravel()
-    source, target = source[target >= 0], target[target >= 0]
-    order = np.argsort(target, kind="stable")
-    source, target = source[order], target[order]
-    ends, first, counts = np.unique(target, return_index=True, return_counts=True)
-    offered = np.full((len(ends), min(int(counts.max(initial=1)), 64)), -1)
-    place = np.arange(len(target)) - np.repeat(first, counts)
-    fits = place < offered.shape[1]
-    offered[np.repeat(np.arange(len(ends)), counts)[fits], place[fits]] = source[fits]
-    every = np.sort(np.concatenate([table[ends], offered], axis=1), axis=1)
-    every[:, 1:][every[:, 1:] == every[:, :-1]] = -1
-    near = np.einsum("qkd,qd->qk", vectors[every], vectors[ends])
-    near[every < 0] = -2
-    for part in np.array_split(np.arange(len(ends)), len(ends) // 512 + 1):
-        table[ends[part]] = _spread_out(vectors, every[part], near[part], table.shape[1])
-
-
-def search_links(graph: SmallWorld, queries: np.ndarray, least: float, recall: float = 0.99) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, vector) with a similarity of about ``least`` or more.
-
-    ``recall`` is what an audit of up to 64 queries against a full scan must reach.
-    """
-    n, width = len(graph.vectors), 32
-    audit = np.linspace(0, len(queries) - 1, min(64, len(queries))).astype(int)
-    truth = (queries[audit] @ graph.vectors.T >= least).sum()
-    found: list[tuple[np.ndarray, np.ndarray]] = []
-    while width < n:
-        ids, near = _searched(graph, queries[audit], width)
-        full = near[:, -1] >= least
-        hits = np.where(full, 0, (near >= least).sum(axis=1)).sum()
-        if hits >= recall * (truth - (queries[audit[full]] @ graph.vectors.T >= least).sum()):
-            break
-        width *= 4
-    scan = np.arange(len(queries))
-    if width < n:
-        left = []
-        for part in np.array_split(scan, len(queries) // _BATCH + 1):
-            ids, near = _searched(graph, queries[part], width)
-            full = near[:, -1] >= least
-            q, k = np.nonzero((near >= least) & ~full[:, None])
-            found.append((part[q], ids[q, k]))
-            left.append(part[full])
-        scan = np.concatenate(left)
-    for part in np.array_split(scan, len(scan) // _BATCH + 1):
-        q, k = np.nonzero(queries[part] @ graph.vectors.T >= least)
-        found.append((part[q], k))
-    return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
-
-
-def _searched(graph: SmallWorld, queries: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    return graph.beam(queries, graph.descend(queries, 0), graph.levels[0], width)
-
-
 def _unit(vectors: np.ndarray) -> np.ndarray:
     """Unit vectors in double precision."""
     wide = vectors.astype(np.float64)
@@ -183,15 +30,12 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return wide / np.linalg.norm(wide, axis=1, keepdims=True)
 
 
-def _index_shard(table: pa.Table) -> pa.Table:
-    """One row holding a shard's vectors and graph."""
-    table = table.sort_by("class")
-    vectors = np.array(table["vector"].to_pylist(), np.float64)
-    graph = build_graph(_unit(vectors).astype(np.float32))
+def _pack_shard(table: pa.Table) -> pa.Table:
+    """One row holding a shard's vectors."""
+    vectors = table["vector"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
     out = io.BytesIO()
-    np.savez(out, vectors=vectors, ids=table["class"].to_numpy(), copies=table["copies"].to_numpy(),
-             **{f"level{i}": t for i, t in enumerate(graph.levels)})
-    return pa.table({"label": table["label"][:1], "shard": table["shard"][:1], "index": pa.array([out.getvalue()], pa.binary())})
+    np.savez(out, vectors=vectors, ids=table["class"].to_numpy(), copies=table["copies"].to_numpy())
+    return pa.table({"label": table["label"][:1], "shard": table["shard"][:1], "vectors": pa.array([out.getvalue()], pa.binary())})
 
 
 def _local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -210,25 +54,26 @@ def _local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _linked_rows(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    """Search one shard's vectors in another: links per vector, and what joins their components."""
+    """Compare one shard's vectors with another's: links per vector, and what joins their components."""
     for batch in batches:
         for own, other in zip(batch["own"], batch["other"], strict=True):
-            a, b = (np.load(io.BytesIO(x.as_py())) for x in (own, other))
+            a, b = (dict(np.load(io.BytesIO(x.as_py()))) for x in (own, other))
             same = own == other
             unit_a, unit_b = _unit(a["vectors"]), _unit(b["vectors"])
-            levels = [b[f"level{i}"] for i in range(sum(k.startswith("level") for k in b.files))]
-            graph = SmallWorld(unit_b.astype(np.float32), levels, 0)
-            q, k = search_links(graph, unit_a.astype(np.float32), least - 1e-5)
-            keep = np.zeros(len(q), bool)
-            for part in np.array_split(np.arange(len(q)), len(q) // 65536 + 1):
-                keep[part] = np.einsum("nd,nd->n", unit_a[q[part]], unit_b[k[part]]) >= least
-            ids, copies = np.concatenate([a["ids"], b["ids"]]), np.concatenate([a["copies"], b["copies"]])
-            q, k = q[keep], k[keep] + (0 if same else len(a["ids"]))
-            if same:  # either direction may have found a link
-                low, high = np.minimum(q, k), np.maximum(q, k)
-                q, k = np.divmod(np.unique((low * len(ids) + high)[low < high]), len(ids))
-            links = np.bincount(q, copies[k], len(ids)) + np.bincount(k, copies[q], len(ids))
-            root = _local_roots(len(ids), q, k)
+            ids = a["ids"] if same else np.concatenate([a["ids"], b["ids"]])
+            links, root = np.zeros(len(ids)), np.arange(len(ids))
+            for part in np.array_split(np.arange(len(unit_a)), len(unit_a) // _BATCH + 1):
+                near = unit_a[part] @ unit_b.T >= least
+                if same:
+                    near[np.arange(len(part)), part] = False
+                q, k = np.nonzero(near)
+                links[part] += np.bincount(q, b["copies"][k], len(part))
+                q = part[q]
+                if not same:
+                    k += len(unit_a)
+                    links += np.bincount(k, a["copies"][q], len(ids))
+                apart = root[q] != root[k]
+                root = _local_roots(len(ids), root[q[apart]], root[k[apart]])[root]
             has = np.flatnonzero(links)
             yield pa.RecordBatch.from_pydict({"src": ids[has], "dst": ids[root[has]], "n": links[has].astype(np.int64)})
 
@@ -240,8 +85,8 @@ def near_vectors(embeddings: DataFrame, least: float = 0.93, shard_size: int = 8
     row ``vec_id``; ``n_links``, how many other rows it is linked with;
     ``component_id``, the smallest ``vec_id`` reachable by links; and ``kept``,
     whether that is its own. A vector that is null, zero, or holds a null or
-    non-finite component links with nothing, nor do vectors of another length
-    than most of their shard. Equal vectors are searched once.
+    non-finite component links with nothing, nor do vectors of different
+    lengths. Equal vectors are compared once.
     """
     checkpoint_root(embeddings.sparkSession)
     fine = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -260,13 +105,13 @@ def near_vectors(embeddings: DataFrame, least: float = 0.93, shard_size: int = 8
         F.struct("label", "size").alias("label"), F.pmod(F.xxhash64("class"), "shards").alias("shard"), "class", "copies", "vector"
     )
     label_type = dealt.schema["label"].dataType.simpleString()
-    indexes = dealt.groupBy("label", "shard").applyInArrow(
-        lambda t: _index_shard(t), f"label {label_type}, shard bigint, index binary"
+    packed = dealt.groupBy("label", "shard").applyInArrow(
+        lambda t: _pack_shard(t), f"label {label_type}, shard bigint, vectors binary"
     ).checkpoint()
-    a, b = indexes.alias("a"), indexes.alias("b")
+    a, b = packed.alias("a"), packed.alias("b")
     links = (
         a.join(b, (F.col("a.label") == F.col("b.label")) & (F.col("a.shard") <= F.col("b.shard")))
-        .select(F.col("a.index").alias("own"), F.col("b.index").alias("other"))
+        .select(F.col("a.vectors").alias("own"), F.col("b.vectors").alias("other"))
         .repartition(int(embeddings.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         .mapInArrow(lambda batches: _linked_rows(batches, least), "src bigint, dst bigint, n bigint")
         .checkpoint()

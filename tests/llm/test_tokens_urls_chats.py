@@ -117,6 +117,18 @@ def test_near_vectors_equal_a_full_comparison(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(800, 805))
 
 
+def test_near_vectors_find_single_copies_beside_a_dense_group(spark):
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(6000, 64))
+    x[:2000] = x[0] + 0.15 * rng.normal(size=(2000, 64))
+    x[5000:] = x[4000:5000] + 0.02 * rng.normal(size=(1000, 64))
+    vectors = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id bigint, embedding array<float>, label int")
+    got = {r.vec_id: r for r in near_vectors(vectors, shard_size=3000).collect()}
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    assert [got[i].n_links for i in range(6000)] == ((unit @ unit.T >= 0.93).sum(axis=1) - 1).tolist()
+    assert all(got[i + 1000].component_id == i for i in range(4000, 5000))
+
+
 def test_snapshots_collapse_to_the_longest_conversation(spark):
     # Invented chat turns.
     log = {1: ["hi"], 2: ["hi", "hello"], 3: ["hi", "hello", None], 4: ["hi", "hello", None], 5: ["hello"], 6: ["hi", "no"]}
