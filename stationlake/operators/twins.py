@@ -11,6 +11,9 @@ shared and equal hours of a pair in a block come from the masks and the
 maps. Compared with a self-join on the hour, this emits
 ``BLOCK_HOURS`` times fewer pair rows, and the block rows are bounded in size
 (at most ``BLOCK_HOURS`` slots), so no group grows with the data volume.
+
+For large registries, ``approx_undeclared_twins`` compares only stations that
+hold equal values somewhere.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.columns import epoch_hour
 from stationlake.operators.components import connected_components
+from stationlake.sources.tables import checkpoint_root
 
 BLOCK_HOURS = 64
 
@@ -75,6 +79,12 @@ def aligned_pairs(fact: DataFrame, dim_city: DataFrame, block_hours: int = BLOCK
         "inner",
     )
 
+    return _pair_hours(pairs)
+
+
+def _pair_hours(pairs: DataFrame) -> DataFrame:
+    """Shared and equal hours per station pair, from its blocks ``a`` and ``b`` side by side."""
+
     def equal_slot(e):
         # Slots absent from b have no map entry; present ones map to a
         # non-null struct even when both readings are null.
@@ -88,7 +98,7 @@ def aligned_pairs(fact: DataFrame, dim_city: DataFrame, block_hours: int = BLOCK
     per_block = pairs.select(
         F.col("a.city_id").alias("city_id_a"),
         F.col("b.city_id").alias("city_id_b"),
-        F.bit_count(common).cast("bigint").alias("shared"),
+        F.bit_count(F.col("a.mask").bitwiseAND(F.col("b.mask"))).cast("bigint").alias("shared"),
         F.size(F.filter(F.map_entries(F.col("a.vals")), equal_slot)).cast("bigint").alias("equal"),
     )
     return per_block.groupBy("city_id_a", "city_id_b").agg(
@@ -126,75 +136,71 @@ def twin_groups(fact: DataFrame, dim_city: DataFrame) -> DataFrame:
     )
 
 
-def approx_undeclared_twins(
-    fact: DataFrame,
-    dim_city: DataFrame,
-    num_hashes: int = 64,
-    band_rows: int = 4,
-    min_similarity: float = 0.5,
-) -> DataFrame:
-    """Likely twin pairs from MinHash signatures, without comparing all pairs.
-
-    Each station's readings are tokens ``(observed_at, pm2_5, us_aqi)``; a
-    station's signature is the minimum of ``num_hashes`` seeded hashes over its
-    tokens, computed by one hash aggregate with map-side partial minima.
-    Signatures are cut into bands of ``band_rows`` values; stations colliding
-    on any band become candidates (locality-sensitive hashing), so pairs are
-    only formed inside colliding buckets. Output: candidate pairs in different
-    cells with the estimated Jaccard similarity of their reading sets and the
-    number of colliding bands, keeping estimates of at least
-    ``min_similarity``.
+def approx_undeclared_twins(fact: DataFrame, dim_city: DataFrame) -> DataFrame:
+    """Undeclared twins, without comparing all pairs of stations.
+
+    Stations that hold equal values somewhere become candidates, and candidates
+    are confirmed on the hours they share, however few these are. Output: the
+    pairs of ``undeclared_twins`` with ``est_similarity``, the share of the
+    hours of either station that both have, and ``shared_hours``.
     """
-    readings = station_cells(fact, dim_city)
-    token = F.concat_ws(
-        "|",
-        F.col("observed_at").cast("string"),
-        F.coalesce(F.col("pm2_5").cast("string"), F.lit("null")),
-        F.coalesce(F.col("us_aqi").cast("string"), F.lit("null")),
-    )
-    sig = readings.groupBy("city_id", "cell").agg(
-        *[F.min(F.xxhash64(F.lit(i), token)).alias(f"h{i}") for i in range(num_hashes)]
+    checkpoint_root(fact.sparkSession)
+    blocks = station_blocks(station_cells(fact, dim_city)).checkpoint()
+    hours = blocks.groupBy("city_id").agg(F.sum(F.bit_count("mask")).alias("hours"))
+    a, b = blocks.alias("a"), blocks.alias("b")
+    pairs = (
+        _twin_candidates(blocks)
+        .join(a, F.col("city_id_a") == F.col("a.city_id"))
+        .join(b, (F.col("city_id_b") == F.col("b.city_id")) & (F.col("a.block") == F.col("b.block")))
+        .where(F.col("a.mask").bitwiseAND(F.col("b.mask")) != 0)
     )
-    sig = sig.select(
-        "city_id", "cell", F.array(*[F.col(f"h{i}") for i in range(num_hashes)]).alias("sig")
+    twins = _pair_hours(pairs).where("equal_hours = shared_hours")
+    for s in ("a", "b"):
+        own = hours.select(F.col("city_id").alias(f"city_id_{s}"), F.col("hours").alias(f"hours_{s}"))
+        twins = twins.join(own, f"city_id_{s}")
+    return twins.select(
+        "city_id_a",
+        "city_id_b",
+        (F.col("shared_hours") / (F.col("hours_a") + F.col("hours_b") - F.col("shared_hours"))).alias("est_similarity"),
+        "shared_hours",
     )
-    bands = num_hashes // band_rows
-    banded = sig.select(
-        "city_id",
-        "cell",
-        "sig",
-        F.posexplode(
-            F.array(
-                *[
-                    F.xxhash64(F.slice("sig", i * band_rows + 1, band_rows))
-                    for i in range(bands)
-                ]
-            )
-        ).alias("band", "bucket"),
+
+
+def _twin_candidates(blocks: DataFrame) -> DataFrame:
+    """Pairs in different cells that hold equal values; every pair of twins is among them.
+
+    Where both stations have all hours of a block, the whole block must be
+    equal; where one has gaps, a single hour. Hours without values are equal for
+    all stations that miss them at once. Only they can link two stations that
+    share no measured hour, and of two such stations one has values in at most
+    half of all hours, so such hours are looked up for those stations alone.
+    """
+    measured = lambda v: v["pm2_5"].isNotNull() | v["us_aqi"].isNotNull()
+    counted = blocks.withColumn("n_measured", F.size(F.filter(F.map_values("vals"), measured)))
+    span = blocks.groupBy("block").agg(F.bit_or("mask").alias("mask")).agg(F.sum(F.bit_count("mask"))).first()[0] or 0
+    sparse = counted.groupBy("city_id").agg((2 * F.sum("n_measured") <= span).alias("sparse"))
+    known = counted.join(sparse, "city_id").withColumn("full", F.bit_count("mask") == BLOCK_HOURS)
+    by_block = known.where("full").select(
+        "city_id", "cell", "sparse", "full", F.lit(True).alias("whole"), (F.col("n_measured") > 0).alias("measured"),
+        F.xxhash64("block", F.array_sort(F.map_entries("vals"))).alias("key"),
     )
-    a = banded.alias("a")
-    b = banded.alias("b")
-    cand = a.join(
-        b,
-        (F.col("a.band") == F.col("b.band"))
-        & (F.col("a.bucket") == F.col("b.bucket"))
-        & (F.col("a.city_id") < F.col("b.city_id"))
-        & (F.col("a.cell") != F.col("b.cell")),
-    ).select(
-        F.col("a.city_id").alias("city_id_a"),
-        F.col("b.city_id").alias("city_id_b"),
-        F.col("a.sig").alias("sig_a"),
-        F.col("b.sig").alias("sig_b"),
+    by_hour = known.select("city_id", "cell", "sparse", "full", "block", F.explode("vals").alias("slot", "value")).select(
+        "city_id", "cell", "sparse", "full", F.lit(False).alias("whole"), measured(F.col("value")).alias("measured"),
+        F.xxhash64("block", "slot", "value").alias("key"),
     )
-    scored = cand.groupBy("city_id_a", "city_id_b").agg(
-        F.count(F.lit(1)).alias("bands_matched"),
-        F.first("sig_a").alias("sig_a"),
-        F.first("sig_b").alias("sig_b"),
+    keys = by_block.union(by_hour)
+    a = keys.where("CASE WHEN measured THEN whole OR NOT full ELSE sparse END").alias("a")
+    b = keys.alias("b")
+    return (
+        a.join(
+            b,
+            (F.col("a.key") == F.col("b.key"))
+            & (F.col("a.city_id") != F.col("b.city_id"))
+            & (F.col("a.cell") != F.col("b.cell"))
+            & (F.col("a.whole") | ~(F.col("a.full") & F.col("b.full"))),
+        )
+        .select(
+            F.least("a.city_id", "b.city_id").alias("city_id_a"), F.greatest("a.city_id", "b.city_id").alias("city_id_b")
+        )
+        .distinct()
     )
-    same = F.size(F.filter(F.arrays_zip("sig_a", "sig_b"), lambda z: z["sig_a"] == z["sig_b"]))
-    return scored.select(
-        "city_id_a",
-        "city_id_b",
-        (same / F.lit(float(num_hashes))).alias("est_similarity"),
-        F.col("bands_matched").cast("bigint"),
-    ).where(F.col("est_similarity") >= min_similarity)

@@ -297,7 +297,7 @@ def twin_groups(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_
 
 
 def approx_undeclared_twins(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
-    """Likely twin pairs from MinHash signatures."""
+    """Undeclared twins, found from equal values instead of all pairs."""
     s = WarehouseSettings(as_of)
     return twins.approx_undeclared_twins(_fact(spark, folder, s, PM_AQI), _cities(spark, folder, s))
 

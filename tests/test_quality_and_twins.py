@@ -188,3 +188,32 @@ def test_minhash_candidates_find_exact_copies(spark):
     dims = spark.createDataFrame([(c, c) for c in "pqr"], "city_id string, aqi_grid string")
     got = twins.approx_undeclared_twins(fact, dims).collect()
     assert [(r["city_id_a"], r["city_id_b"], r["est_similarity"]) for r in got] == [("p", "q", 1.0)]
+
+
+def test_twins_from_equal_values_are_those_of_all_pairs(spark):
+    rng, base = random.Random(8), dt.datetime(2026, 1, 1)
+    hours = range(400)
+    value = {h: (rng.randint(0, 30) / 10, float(rng.randint(0, 9))) for h in hours}
+    series = {
+        "old": value,
+        "new": {h: value[h] for h in hours if h >= 360},  # shares a tenth of the hours
+        "gaps": {h: value[h] for h in hours if rng.random() < 0.5},
+        "near": value | {77: (99.0, 9.0)},
+        "dead1": {h: (None, None) for h in hours},
+        "dead2": {h: (None, None) for h in hours if h % 3},
+    }
+    for i in range(12):  # all are silent at once for a while
+        own = {h: (rng.randint(0, 30) / 10, float(rng.randint(0, 9))) for h in hours if rng.random() < 0.9 or i % 2}
+        series[f"s{i:02}"] = own | {h: (None, None) for h in range(64, 140)}
+    series["late"] = {h: (None, None) for h in range(100, 130)}  # shares only silent hours with these
+    rows = [(s, base + dt.timedelta(hours=h), *v) for s, held in series.items() for h, v in held.items()]
+    fact = spark.createDataFrame(rows, "city_id string, observed_at timestamp_ntz, pm2_5 double, us_aqi double")
+    dims = spark.createDataFrame([(c, c) for c in series], "city_id string, aqi_grid string")
+    want = {}
+    for a, b in itertools.combinations(sorted(series), 2):
+        shared = series[a].keys() & series[b].keys()
+        if shared and all(series[a][h] == series[b][h] for h in shared):
+            want[a, b] = len(shared)
+    assert want["new", "old"] == 40 and ("late", "s00") in want
+    got = twins.approx_undeclared_twins(fact, dims).collect()
+    assert {(r["city_id_a"], r["city_id_b"]): r["shared_hours"] for r in got} == want and len(got) == len(want)
