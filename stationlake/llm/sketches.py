@@ -85,6 +85,7 @@ def _sketch_rows(batches: Iterator[pa.RecordBatch], how: Sketching) -> Iterator[
         yield pa.RecordBatch.from_pydict(
             {
                 "doc_id": batch["doc_id"],
+                "row_key": batch["row_key"],
                 "set_id": pa.array(keys, pa.binary()),
                 "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "registers": pa.array([sketch(s, how).tobytes() if len(s) else None for s in sets], pa.binary()),
@@ -162,11 +163,13 @@ def near_duplicates(
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
+    # Finds a text again. Rows without an id go by their text, each text once.
+    row_key = F.coalesce("doc_id", F.xxhash64("text")).alias("row_key")
     sketched = (
-        docs.select("doc_id", "text")
+        docs.select("doc_id", row_key, "text")
         .mapInArrow(
             lambda rows: _sketch_rows(rows, how),
-            "doc_id bigint, set_id binary, n_shingles bigint, registers binary",
+            "doc_id bigint, row_key bigint, set_id binary, n_shingles bigint, registers binary",
         )
         .checkpoint()
     )
@@ -174,14 +177,17 @@ def near_duplicates(
     classes = (
         sketched.where("set_id IS NOT NULL")
         .groupBy("set_id")
-        .agg(F.min(F.struct("doc_id", "n_shingles", "registers")).alias("own"))
+        .agg(F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row_key", "n_shingles", "registers")).alias("own"))
         .select(F.monotonically_increasing_id().alias("class"), "set_id", "own.*")
+        .drop("no_id")
         .checkpoint()
     )
     members = _band_members(classes, how)
+    with_id, without = docs.where("doc_id IS NOT NULL"), docs.where("doc_id IS NULL")
     sets = (
-        docs.select("doc_id", "text")
-        .join(members.select("class").distinct().join(classes, "class").select("class", "doc_id", "set_id"), "doc_id")
+        with_id.select(row_key, "text")
+        .union(without.select(row_key, "text").distinct())
+        .join(members.select("class").distinct().join(classes, "class").select("class", "row_key", "set_id"), "row_key")
         .select("class", "set_id", "text")
         .mapInArrow(lambda rows: _set_rows(rows, how.words), "class bigint, shingles array<bigint>")
         .checkpoint()
