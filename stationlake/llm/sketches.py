@@ -85,7 +85,7 @@ def _sketch_rows(batches: Iterator[pa.RecordBatch], how: Sketching) -> Iterator[
         yield pa.RecordBatch.from_pydict(
             {
                 "doc_id": batch["doc_id"],
-                "row_key": batch["row_key"],
+                "text_hash": batch["text_hash"],
                 "set_id": pa.array(keys, pa.binary()),
                 "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "registers": pa.array([sketch(s, how).tobytes() if len(s) else None for s in sets], pa.binary()),
@@ -146,7 +146,7 @@ def _screen(batches: Iterator[pa.RecordBatch], base: float, least: float) -> Ite
 
 
 def near_duplicates(
-    docs: DataFrame, similarity: float = 0.75, how: Sketching = Sketching(), margin: float = 0.2
+    docs: DataFrame, similarity: float = 0.75, how: Sketching = Sketching(), margin: float = 0.2, with_hash: bool = False
 ) -> DataFrame:
     """Group ``docs`` (``doc_id`` bigint, ``text``) by links of near-equal shingle sets.
 
@@ -155,7 +155,8 @@ def near_duplicates(
     components. Returns per row ``doc_id``, ``n_shingles``, ``component_id``
     (the smallest ``doc_id`` of its group) and ``kept`` (it is that document).
     Null texts and texts without words have no shingles and form groups of
-    their own; rows that repeat a ``doc_id`` are judged by their own texts.
+    their own; rows that repeat a ``doc_id`` are judged by their own texts, and
+    ``with_hash`` adds ``text_hash`` (``xxhash64`` of the text) to tell them apart.
 
     With the default 32 bands of 4 registers a pair at the threshold shares no
     band with a probability of 5 in a million. Pairs whose likeliest similarity
@@ -164,18 +165,20 @@ def near_duplicates(
     spark = docs.sparkSession
     checkpoint_root(spark)
     # Finds a text again. Rows without an id go by their text, each text once.
-    row_key = F.coalesce("doc_id", F.xxhash64("text")).alias("row_key")
+    text_hash = F.xxhash64("text").alias("text_hash")
+    row_key = F.coalesce("doc_id", text_hash).alias("row_key")
     sketched = (
-        docs.select("doc_id", row_key, "text")
+        docs.select("doc_id", text_hash, "text")
         .mapInArrow(
             lambda rows: _sketch_rows(rows, how),
-            "doc_id bigint, row_key bigint, set_id binary, n_shingles bigint, registers binary",
+            "doc_id bigint, text_hash bigint, set_id binary, n_shingles bigint, registers binary",
         )
         .checkpoint()
     )
     # Equal sets are one class from here on; the checkpoint fixes the class numbers.
     classes = (
         sketched.where("set_id IS NOT NULL")
+        .withColumn("row_key", F.coalesce("doc_id", "text_hash"))
         .groupBy("set_id")
         .agg(F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row_key", "n_shingles", "registers")).alias("own"))
         .select(F.monotonically_increasing_id().alias("class"), "set_id", "own.*")
@@ -214,7 +217,8 @@ def near_duplicates(
     links = confirmed(best.select("a", F.col("best.leader").alias("b"))).checkpoint()
     groups = connected_components(links)
     links = links.union(confirmed(_across(members, groups, sets, similarity))).checkpoint()
-    return _labelled(sketched, classes, connected_components(links))
+    labelled = _labelled(sketched, classes, connected_components(links))
+    return labelled if with_hash else labelled.drop("text_hash")
 
 
 def _band_members(classes: DataFrame, how: Sketching) -> DataFrame:
@@ -303,7 +307,7 @@ def _labelled(sketched: DataFrame, classes: DataFrame, groups: DataFrame) -> Dat
     by_class = grouped.join(least, "component").select("set_id", "component_id")
     component = F.coalesce("component_id", "doc_id")
     return (
-        sketched.select("doc_id", "set_id", "n_shingles")
+        sketched.select("doc_id", "text_hash", "set_id", "n_shingles")
         .join(by_class, "set_id", "left")
-        .select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
+        .select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"), "text_hash")
     )
