@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.llm import (
     conversations,
+    divergence,
     neighbours,
     packing,
     passages,
@@ -17,6 +18,7 @@ from stationlake.llm import (
     rules,
     sketches,
     urls,
+    wrappers,
 )
 from stationlake.sources.tables import read_table
 
@@ -85,3 +87,13 @@ def piece_ids(spark: SparkSession, folder: str, tokenizers: str | None = None) -
     """Every document as SentencePiece ids; ``tokenizers`` as for ``packed_sequences``."""
     model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return pieces.encode_documents(read_table(spark, folder, "documents"), model)
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return wrappers.extract_articles(read_table(spark, folder, "pages"))
+
+
+def source_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in vocabulary, and in which terms."""
+    return divergence.source_divergence(read_table(spark, folder, "documents"))

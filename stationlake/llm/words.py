@@ -55,6 +55,17 @@ def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[p
             yield batch.slice(start, rows)
 
 
+def by_bytes(batches: Iterator[pa.RecordBatch], text: str, limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``limit`` bytes of ``text``, or one longer text."""
+    for batch in batches:
+        _, bounds = text_buffer(batch.column(batch.schema.get_field_index(text)))
+        start = 0
+        while start < batch.num_rows:
+            end = max(start + 1, int(np.searchsorted(bounds, bounds[start] + limit, side="right")) - 1)
+            yield batch.slice(start, min(end, batch.num_rows) - start)
+            start = end
+
+
 def text_buffer(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string column and where each row starts (one more than rows).
 
