@@ -54,32 +54,29 @@ def _firsts(*keys: np.ndarray) -> np.ndarray:
 
 def _chunk_counts(batch: pa.RecordBatch, enough: int) -> pa.RecordBatch:
     """One row per distinct chunk of a slice, with its counts by group and document."""
-    batch = batch.take(pc.sort_indices(batch["group"]))
+    batch = batch.take(pc.sort_indices(batch, [("lang", "ascending"), ("group", "ascending")]))
     raw, _ = text_buffer(batch["text"])
     words = split_words(batch["text"])
     row = np.repeat(np.arange(batch.num_rows), np.diff(words.bounds))
-    order = np.argsort(words.hashes, kind="stable")  # by chunk, group and document
+    order = np.argsort(words.hashes, kind="stable")  # by chunk, language, group and document
     chunk, row = words.hashes[order], row[order]
-    group = batch["group"].to_numpy(zero_copy_only=False)
 
     by_doc = _firsts(chunk, row)
-    counts = np.empty(len(by_doc), _COUNT)
-    counts["group"], counts["doc"] = group[row[by_doc]], batch["doc"].to_numpy(zero_copy_only=False)[row[by_doc]]
-    counts["n"] = np.diff(by_doc, append=len(order))
-    # With enough documents of a group in one slice, which ones no longer matters.
-    chunk = chunk[by_doc]
-    runs = _firsts(chunk, counts["group"])
-    sizes = np.diff(runs, append=len(counts))
-    many = sizes >= enough
-    if len(runs):
-        totals = np.add.reduceat(counts["n"], runs)
-        counts["n"][runs[many]], counts["doc"][runs[many]] = totals[many], SEVERAL
-    keep = ~np.repeat(many, sizes)
-    keep[runs] = True
-    counts, chunk, by_doc = counts[keep], chunk[keep], by_doc[keep]
-
-    starts = _firsts(chunk)
-    word = order[by_doc[starts]]
+    chunk, row = chunk[by_doc], row[by_doc]
+    lang, group, doc = (batch[name].to_numpy(zero_copy_only=False)[row] for name in ("lang", "group", "doc"))
+    n = np.diff(by_doc, append=len(order))
+    # With enough documents of a language in one slice, which ones no longer matters.
+    runs = _firsts(chunk, lang)
+    sizes = np.diff(runs, append=len(chunk))
+    several = np.repeat(sizes >= enough, sizes)
+    doc = np.where(several, SEVERAL, doc)
+    kept = _firsts(chunk, group, doc)
+    counts = np.empty(len(kept), _COUNT)
+    counts["group"], counts["doc"] = group[kept], doc[kept]
+    counts["n"] = np.add.reduceat(n, kept) if len(kept) else 0
+
+    starts = _firsts(chunk[kept])
+    word = order[by_doc[kept[starts]]]
     offsets = np.append(starts, len(counts)) * _COUNT.itemsize
     buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(counts.tobytes())]
     packed = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
@@ -145,7 +142,7 @@ def _term_rows(terms: pa.Array, group: np.ndarray, n: np.ndarray, bits: np.ndarr
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
     path = shared_scratch(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -166,7 +163,7 @@ def count_terms(docs: DataFrame, min_docs: int = 10) -> tuple[DataFrame, DataFra
         F.col("text").cast("string").alias("text"),
     )
     group = F.xxhash64("lang", "source").alias("group")
-    groups = named.select("lang", "source").distinct()
+    groups = _stored(named.select("lang", "source", group).distinct(), "groups")
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "text", 16 << 20):
@@ -177,33 +174,28 @@ def count_terms(docs: DataFrame, min_docs: int = 10) -> tuple[DataFrame, DataFra
             yield _term_counts(batch)
 
     counted = (
-        named.select("text", group, F.monotonically_increasing_id().alias("doc"))
+        named.select("text", group, F.xxhash64("lang").alias("lang"), F.monotonically_increasing_id().alias("doc"))
         .mapInArrow(chunks, "chunk string, counts binary")
         .repartition("chunk")
         .sortWithinPartitions("chunk")
         .mapInArrow(terms, "term string, group bigint, n bigint, bits bigint, docs array<bigint>")
     )
-    found = _stored(counted, "term-counts")
-    langs = groups.select("lang", group)
-    sums = found.groupBy("term", "group").agg(
-        F.sum("n").alias("n"), F.bit_or("bits").alias("bits"), F.sum(F.size("docs")).alias("mentions")
-    )
-    by_group = _stored(sums.join(langs, "group"), "group-terms")
-    by_lang = by_group.groupBy("lang", "term").agg(F.bit_or("bits").alias("bits"), F.sum("mentions").alias("mentions"))
+    found = _stored(counted, "term-counts").join(groups, "group")
+    by_lang = found.groupBy("lang", "term").agg(F.bit_or("bits").alias("bits"), F.sum(F.size("docs")).alias("mentions"))
     sure = F.bit_count("bits") >= min_docs
-    unsure = by_lang.where(~sure & (F.col("mentions") >= min_docs)).select("lang", "term")
+    likely = by_lang.where(sure | (F.col("mentions") >= min_docs)).select("lang", "term", sure.alias("sure"))
+    likely = _stored(likely, "likely-terms")
     listed = (
-        found.join(langs, "group")
-        .join(unsure, ["lang", "term"], "left_semi")
+        found.join(likely.where("NOT sure"), ["lang", "term"], "left_semi")
         .select("lang", "term", F.explode("docs").alias("doc"))
         .distinct()
         .groupBy("lang", "term")
         .count()
         .where(F.col("count") >= min_docs)
     )
-    kept = by_lang.where(sure).select("lang", "term").union(listed.select("lang", "term"))
-    counts = by_group.join(kept, ["lang", "term"], "left_semi").join(groups.withColumn("group", group), ["lang", "group"])
-    return groups, counts.select("lang", "source", "term", "n")
+    kept = _stored(likely.where("sure").select("lang", "term").union(listed.select("lang", "term")), "kept-terms")
+    counts = found.join(kept, ["lang", "term"], "left_semi").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"))
+    return groups.select("lang", "source"), counts
 
 
 # The share of a term in a group, smoothed by two, in billionths; and how far two shares differ.
@@ -228,7 +220,7 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top: int = 10) -> Dat
     no rows.
     """
     groups, counts = count_terms(docs, min_docs)
-    groups, counts = _stored(groups, "groups"), _stored(counts, "kept-terms")
+    counts = _stored(counts, "source-terms")
     in_lang = counts.groupBy("lang", "term").agg(F.sum("n").alias("n"))
     langs = in_lang.groupBy("lang").agg(F.count(F.lit(1)).alias("kept"), F.sum("n").alias("total"))
     own = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("held"))
