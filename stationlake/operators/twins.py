@@ -12,8 +12,8 @@ maps. Compared with a self-join on the hour, this emits
 ``BLOCK_HOURS`` times fewer pair rows, and the block rows are bounded in size
 (at most ``BLOCK_HOURS`` slots), so no group grows with the data volume.
 
-For large registries, ``approx_undeclared_twins`` compares only stations that
-hold equal values somewhere.
+Twins are found without forming all pairs: only stations that read the same over
+several hours in a row are compared (:func:`twin_candidates`).
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ from stationlake.operators.components import connected_components
 from stationlake.sources.tables import checkpoint_root
 
 BLOCK_HOURS = 64
+WINDOW = 8  # hours of a window; divides a block
+SEASON_BLOCKS = 10  # blocks over which a station is judged steady, about four weeks
 
 PAIR_COLUMNS = ("city_id_a", "city_id_b", "shared_hours", "equal_hours")
 
@@ -108,11 +110,25 @@ def _pair_hours(pairs: DataFrame) -> DataFrame:
 
 def undeclared_twins(fact: DataFrame, dim_city: DataFrame) -> DataFrame:
     """Pairs in different cells, sharing an hour, equal on every shared hour."""
-    return (
-        aligned_pairs(fact, dim_city)
-        .where(F.col("equal_hours") == F.col("shared_hours"))
-        .select("city_id_a", "city_id_b", "shared_hours")
+    return _confirmed_twins(_stored_blocks(fact, dim_city)).select("city_id_a", "city_id_b", "shared_hours")
+
+
+def _stored_blocks(fact: DataFrame, dim_city: DataFrame) -> DataFrame:
+    """Station blocks, checkpointed because candidates and their check both read them."""
+    checkpoint_root(fact.sparkSession)
+    return station_blocks(station_cells(fact, dim_city)).checkpoint()
+
+
+def _confirmed_twins(blocks: DataFrame) -> DataFrame:
+    """Candidates that agree on every hour they share."""
+    a, b = blocks.alias("a"), blocks.alias("b")
+    pairs = (
+        twin_candidates(blocks)
+        .join(a, F.col("city_id_a") == F.col("a.city_id"))
+        .join(b, (F.col("city_id_b") == F.col("b.city_id")) & (F.col("a.block") == F.col("b.block")))
+        .where(F.col("a.mask").bitwiseAND(F.col("b.mask")) != 0)
     )
+    return _pair_hours(pairs).where("equal_hours = shared_hours")
 
 
 def twin_groups(fact: DataFrame, dim_city: DataFrame) -> DataFrame:
@@ -144,17 +160,9 @@ def approx_undeclared_twins(fact: DataFrame, dim_city: DataFrame) -> DataFrame:
     pairs of ``undeclared_twins`` with ``est_similarity``, the share of the
     hours of either station that both have, and ``shared_hours``.
     """
-    checkpoint_root(fact.sparkSession)
-    blocks = station_blocks(station_cells(fact, dim_city)).checkpoint()
+    blocks = _stored_blocks(fact, dim_city)
     hours = blocks.groupBy("city_id").agg(F.sum(F.bit_count("mask")).alias("hours"))
-    a, b = blocks.alias("a"), blocks.alias("b")
-    pairs = (
-        _twin_candidates(blocks)
-        .join(a, F.col("city_id_a") == F.col("a.city_id"))
-        .join(b, (F.col("city_id_b") == F.col("b.city_id")) & (F.col("a.block") == F.col("b.block")))
-        .where(F.col("a.mask").bitwiseAND(F.col("b.mask")) != 0)
-    )
-    twins = _pair_hours(pairs).where("equal_hours = shared_hours")
+    twins = _confirmed_twins(blocks)
     for s in ("a", "b"):
         own = hours.select(F.col("city_id").alias(f"city_id_{s}"), F.col("hours").alias(f"hours_{s}"))
         twins = twins.join(own, f"city_id_{s}")
@@ -166,41 +174,42 @@ def approx_undeclared_twins(fact: DataFrame, dim_city: DataFrame) -> DataFrame:
     )
 
 
-def _twin_candidates(blocks: DataFrame) -> DataFrame:
-    """Pairs in different cells that hold equal values; every pair of twins is among them.
+def twin_candidates(blocks: DataFrame) -> DataFrame:
+    """Pairs in different cells that may be twins; every pair of twins is among them.
 
-    Where both stations have all hours of a block, the whole block must be
-    equal; where one has gaps, a single hour. Hours without values are equal for
-    all stations that miss them at once. Only they can link two stations that
-    share no measured hour, and of two such stations one has values in at most
-    half of all hours, so such hours are looked up for those stations alone.
+    A *window* is ``WINDOW`` hours in a row, all present, the first with a measured value. Two
+    stations that each have more than half of a season's windows share one of them, and twins
+    agree on it. So equal windows find all twins of such steady stations, and unrelated
+    stations hardly ever have one. Single equal hours are looked up only where one station of
+    the pair is not steady. Windows that no station has, as when a whole fetch run failed, count for
+    none.
     """
-    measured = lambda v: v["pm2_5"].isNotNull() | v["us_aqi"].isNotNull()
-    counted = blocks.withColumn("n_measured", F.size(F.filter(F.map_values("vals"), measured)))
-    span = blocks.groupBy("block").agg(F.bit_or("mask").alias("mask")).agg(F.sum(F.bit_count("mask"))).first()[0] or 0
-    sparse = counted.groupBy("city_id").agg((2 * F.sum("n_measured") <= span).alias("sparse"))
-    known = counted.join(sparse, "city_id").withColumn("full", F.bit_count("mask") == BLOCK_HOURS)
-    by_block = known.where("full").select(
-        "city_id", "cell", "sparse", "full", F.lit(True).alias("whole"), (F.col("n_measured") > 0).alias("measured"),
-        F.xxhash64("block", F.array_sort(F.map_entries("vals"))).alias("key"),
+    season = F.expr(f"block div {SEASON_BLOCKS}").alias("season")
+    slot = f"part * {WINDOW}"
+    windows = (
+        blocks.select("city_id", "cell", "block", season, "mask", "vals", F.explode(F.sequence(F.lit(0), F.lit(64 // WINDOW - 1))).alias("part"))
+        .where(F.expr(f"(shiftrightunsigned(mask, {slot}) & {2**WINDOW - 1}) = {2**WINDOW - 1}"))
+        .where(F.expr(f"vals[{slot}].pm2_5 IS NOT NULL OR vals[{slot}].us_aqi IS NOT NULL"))
+        .withColumn("key", F.expr(f"xxhash64(block, part, transform(sequence(0, {WINDOW - 1}), i -> vals[{slot} + i]))"))
     )
-    by_hour = known.select("city_id", "cell", "sparse", "full", "block", F.explode("vals").alias("slot", "value")).select(
-        "city_id", "cell", "sparse", "full", F.lit(False).alias("whole"), measured(F.col("value")).alias("measured"),
-        F.xxhash64("block", "slot", "value").alias("key"),
+    offered = windows.select("season", "block", "part").distinct().groupBy("season").agg(F.count(F.lit(1)).alias("offered"))
+    steady = (
+        windows.groupBy("city_id", "season").agg(F.count(F.lit(1)).alias("held")).join(offered, "season").where("2 * held > offered")
     )
-    keys = by_block.union(by_hour)
-    a = keys.where("CASE WHEN measured THEN whole OR NOT full ELSE sparse END").alias("a")
-    b = keys.alias("b")
-    return (
-        a.join(
-            b,
-            (F.col("a.key") == F.col("b.key"))
-            & (F.col("a.city_id") != F.col("b.city_id"))
-            & (F.col("a.cell") != F.col("b.cell"))
-            & (F.col("a.whole") | ~(F.col("a.full") & F.col("b.full"))),
-        )
-        .select(
-            F.least("a.city_id", "b.city_id").alias("city_id_a"), F.greatest("a.city_id", "b.city_id").alias("city_id_b")
-        )
-        .distinct()
+    hours = blocks.select("city_id", "cell", "block", season, F.explode("vals").alias("slot", "value")).select(
+        "city_id", "cell", "season", F.xxhash64("block", "slot", "value").alias("key")
     )
+    unsteady = hours.join(steady, ["city_id", "season"], "left_anti")
+    by_hour = hours.join(unsteady.select("season").distinct(), "season", "left_semi")
+    sides = ("city_id", "cell", "key")
+    return _equal_keys(windows.select(*sides), windows.select(*sides)).union(
+        _equal_keys(unsteady.select(*sides), by_hour.select(*sides))
+    ).distinct()
+
+
+def _equal_keys(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Pairs of stations in different cells that have a key in common."""
+    a, b = left.alias("a"), right.alias("b")
+    same = (F.col("a.key") == F.col("b.key")) & (F.col("a.city_id") != F.col("b.city_id")) & (F.col("a.cell") != F.col("b.cell"))
+    ends = (F.least("a.city_id", "b.city_id").alias("city_id_a"), F.greatest("a.city_id", "b.city_id").alias("city_id_b"))
+    return a.join(b, same).select(*ends).distinct()

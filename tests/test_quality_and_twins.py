@@ -177,7 +177,7 @@ def test_twin_groups_equal_union_find(spark):
     assert got == want
 
 
-def test_minhash_candidates_find_exact_copies(spark):
+def test_twins_share_every_hour_of_their_readings(spark):
     base = dt.datetime(2026, 1, 1)
     rows = []
     for h in range(200):
@@ -217,3 +217,16 @@ def test_twins_from_equal_values_are_those_of_all_pairs(spark):
     assert want["new", "old"] == 40 and ("late", "s00") in want
     got = twins.approx_undeclared_twins(fact, dims).collect()
     assert {(r["city_id_a"], r["city_id_b"]): r["shared_hours"] for r in got} == want and len(got) == len(want)
+
+
+def test_unrelated_stations_with_gaps_are_hardly_compared(spark):
+    rng, base = random.Random(2), dt.datetime(2026, 1, 1)
+    rows = []
+    for i in range(80):
+        for h in range(60 * 24):
+            if rng.random() > 0.03 and not 200 <= h < 300:  # no fetch brought these hours
+                rows.append((f"s{i:02}", base + dt.timedelta(hours=h), rng.randint(0, 200) / 10, float(rng.randint(0, 9))))
+    fact = spark.createDataFrame(rows, "city_id string, observed_at timestamp_ntz, pm2_5 double, us_aqi double")
+    dims = spark.createDataFrame([(f"s{i:02}", f"s{i:02}") for i in range(80)], "city_id string, aqi_grid string")
+    blocks = twins.station_blocks(twins.station_cells(fact, dims))
+    assert twins.twin_candidates(blocks).count() < 30  # of 3160 pairs
