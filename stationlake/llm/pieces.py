@@ -4,12 +4,13 @@ The segmentation with the highest sum of piece scores is found from left to
 right. Only the positions that a piece can still reach back to are kept; as soon
 as all their best paths run through one boundary, the ids before it are final.
 No piece of the vocabulary continues from another character into a space mark,
-so paths always meet there: each word is searched on its own, and frequent
-words are looked up.
+so paths always meet there: each word is searched on its own. The short words of a
+batch are searched side by side, each distinct one once.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,6 +22,80 @@ from pyspark.sql import DataFrame
 MARK = "▁"  # stands for a space inside pieces
 _PLAIN_MARK = "\ud800"  # the mark as a character of a text; no text holds this code
 _KEPT_WORDS = 1 << 20
+_SHORT = 64  # characters of a word that is looked up and kept
+
+
+class _PieceTable:
+    """The same search for many short words at once, one array operation per position.
+
+    Pieces form a tree with one column per common character. Words with other characters, or
+    characters that no piece covers, are left out.
+    """
+
+    def __init__(self, pieces: dict[str, tuple[int, float]], columns: int = 256):
+        counts = Counter(c for p in pieces for c in p)
+        chars = set(sorted(counts, key=lambda c: (not c.isascii(), -counts[c], c))[: columns - 1])
+        self.column = np.zeros(0x110000, np.uint8)
+        self.column[[*map(ord, sorted(chars))]] = np.arange(1, len(chars) + 1)
+        held = {p: v for p, v in pieces.items() if chars.issuperset(p)}
+        nodes = {"": 1} | {p: i for i, p in enumerate(sorted({p[:n] for p in held for n in range(1, len(p) + 1)}), 2)}
+        self.next = np.zeros((len(nodes) + 1, columns), np.int32)  # node 0 leads nowhere
+        self.piece, self.score = np.full(len(nodes) + 1, -1, np.int32), np.zeros(len(nodes) + 1)
+        for prefix, node in nodes.items():
+            if prefix:
+                self.next[nodes[prefix[:-1]], self.column[ord(prefix[-1])]] = node
+            if prefix in held:
+                self.piece[node], self.score[node] = held[prefix]
+
+    def search(self, words: list[str]) -> dict[str, bytes]:
+        """Best ids of the words that can be searched here."""
+        if not any(words):
+            return {}
+        codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4")
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        # Every word has one more boundary than characters; column 0 ends it.
+        first = np.concatenate([[0], np.cumsum(sizes + 1)])
+        slot = np.arange(len(codes)) + np.repeat(np.arange(len(words)), sizes)
+        column = np.zeros(first[-1], np.uint8)
+        column[slot] = self.column[codes]
+        offset = slot - np.repeat(first[:-1], sizes)
+
+        starts, node, length, found = slot, np.ones(len(slot), np.int32), 0, []
+        while len(starts):
+            node = self.next[node, column[starts + length]]
+            length += 1
+            alive = node > 0
+            starts, node, offset = starts[alive], node[alive], offset[alive]
+            hit = self.piece[node] >= 0
+            found.append((starts[hit], np.full(hit.sum(), length), node[hit], offset[hit]))
+        start, size, node, offset = map(np.concatenate, zip(*found, strict=True))
+        order = np.argsort(offset * _SHORT * 2 + size, kind="stable")
+        start, size, node, offset = start[order], size[order], node[order], offset[order]
+        edges = np.flatnonzero(np.diff(offset * _SHORT * 2 + size, prepend=-1, append=-1))
+
+        best, back = np.full(first[-1], -np.inf), np.zeros(first[-1], np.int32)
+        best[first[:-1]] = 0
+        for low, high in zip(edges[:-1], edges[1:], strict=True):  # by start, then length
+            end = start[low:high] + size[low]
+            score = best[start[low:high]] + self.score[node[low:high]]
+            better = score > best[end]
+            best[end[better]], back[end[better]] = score[better], node[low:high][better]
+
+        depth = np.zeros(len(self.piece), np.int64)
+        depth[node] = size
+        at, left, steps = first[1:] - 1, np.flatnonzero(np.isfinite(best[first[1:] - 1])), []
+        complete = left
+        while len(left):
+            step = back[at[left]]
+            steps.append((left, self.piece[step]))
+            at[left] -= depth[step]
+            left = left[at[left] > first[left]]
+        if not steps:
+            return {}
+        owner, ids = (np.concatenate(x)[::-1] for x in zip(*steps, strict=True))
+        order = np.argsort(owner, kind="stable")
+        data, ends = ids[order].astype("<i4").tobytes(), np.cumsum(np.bincount(owner, minlength=len(words))) * 4
+        return {words[i]: data[ends[i - 1] if i else 0 : ends[i]] for i in complete.tolist()}
 
 
 class PieceCoder:
@@ -50,6 +125,8 @@ class PieceCoder:
         self.outside = min(s for _, s in self.ids.values()) - 10
         self.cuts = not any(MARK in p.lstrip(MARK) for p in self.ids)
         self.words: dict[str, bytes] = {}
+        ascii_bytes = {chr(b): (i, self.outside) for b, i in enumerate(self.byte_ids[:128])}
+        self.table = _PieceTable(ascii_bytes | self.ids)
 
     def stream(self, text: str) -> Iterator[int]:
         """Ids of ``text`` (spaces as marks), each as soon as it is certain."""
@@ -96,13 +173,35 @@ class PieceCoder:
 
     def _word(self, word: str) -> bytes:
         known = self.words.get(word)
-        if known is None:
-            known = np.fromiter(self.stream(word), "<i4").tobytes()
-            if len(word) <= 64:
-                if len(self.words) >= _KEPT_WORDS:
-                    self.words.clear()
-                self.words[word] = known
-        return known
+        return np.fromiter(self.stream(word), "<i4").tobytes() if known is None else known
+
+    def learn(self, texts: list[str]) -> None:
+        """Look up the words of some texts that are not known yet, all at once."""
+        if not self.cuts:
+            return
+        seen = {w for t in texts for w in self._parts(t.replace(MARK, _PLAIN_MARK)) if len(w) <= _SHORT}
+        if len(self.words) + len(seen) > _KEPT_WORDS:
+            self.words.clear()
+        new = [w for w in seen if w not in self.words]
+        for at in range(0, len(new), 50_000):
+            self.words.update(self.table.search(new[at : at + 50_000]))
+        for word in new:
+            if word not in self.words:
+                self.words[word] = np.fromiter(self.stream(word), "<i4").tobytes()
+
+    @staticmethod
+    def _parts(text: str) -> list[str]:
+        """Words with the spaces before them as marks."""
+        parts = text.split(" ")
+        if "" not in parts:
+            return [MARK + p for p in parts]
+        out, runs = [], 1
+        for part in parts:  # a run of spaces belongs to the word after it
+            if part:
+                out.append(MARK * runs + part)
+                runs = 0
+            runs += 1
+        return [*out, MARK * (runs - 1)] if runs > 1 else out
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of ``text``, with a space put before it as the vocabulary expects."""
@@ -111,19 +210,7 @@ class PieceCoder:
         text = text.replace(MARK, _PLAIN_MARK)
         if not self.cuts:
             return np.fromiter(self.stream(MARK + text.replace(" ", MARK)), np.int32)
-        parts = text.split(" ")
-        if "" in parts:  # a run of spaces belongs to the word after it
-            parts, runs = [], 1
-            for part in text.split(" "):
-                if part:
-                    parts.append(MARK * runs + part)
-                    runs = 0
-                runs += 1
-            if runs > 1:
-                parts.append(MARK * (runs - 1))
-        else:
-            parts = [MARK + p for p in parts]
-        return np.frombuffer(b"".join(map(self._word, parts)), "<i4")
+        return np.frombuffer(b"".join(map(self._word, self._parts(text))), "<i4")
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.data.__getitem__, ids.tolist()))[1:].decode()
@@ -147,6 +234,7 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
                 texts = [t or "" for t in part["text"].to_pylist()]
+                coder.learn(texts)
                 ids = [coder.encode(t) for t in texts]
                 ends = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
                 lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids).astype(np.int32)))
