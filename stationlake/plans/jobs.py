@@ -109,11 +109,11 @@ def publish(warehouse: Warehouse, report_rows: list[dict], settings: WarehouseSe
     report = spark.createDataFrame(report_rows) if report_rows else None
     daily = cells.daily_feed(warehouse.mart_daily_city, settings.as_of, settings.trend_days)
     profile = cells.profile_feed(warehouse.mart_hourly_profile)
-    doc = exports.bundle_document(
+    lines = exports.bundle_lines(
         warehouse.mart_latest_city, daily, profile, warehouse.mart_warehouse_health, report, settings.as_of
     )
     written["dashboard"] = f"{out}/dashboard.json"
-    exports.export_bundle(doc, written["dashboard"])
+    exports.write_lines(lines, written["dashboard"])
     return written
 
 
@@ -297,13 +297,13 @@ def export_csv(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_O
 
 
 def export_bundle(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
-    """The dashboard bundle of a rebuilt, checked warehouse; one row with the document."""
+    """The dashboard bundle of a rebuilt, checked warehouse; the document's lines in order."""
     s = WarehouseSettings(as_of)
     stations = read_stations(spark, folder)
     wh = transform(spark, read_raw_readings(spark, folder), stations, s, shared_scratch(spark, "warehouse"))
     rows = quality.enforce(check(wh, stations, s))
     report = spark.createDataFrame(rows)
-    doc = exports.bundle_document(
+    lines = exports.bundle_lines(
         wh.mart_latest_city,
         cells.daily_feed(wh.mart_daily_city, s.as_of, s.trend_days),
         cells.profile_feed(wh.mart_hourly_profile),
@@ -311,6 +311,5 @@ def export_bundle(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_A
         report,
         s.as_of,
     )
-    path = f"{shared_scratch(spark, 'exports')}/dashboard.json"
-    exports.export_bundle(doc, path)
-    return spark.read.text(path).withColumnRenamed("value", "document")
+    exports.write_lines(lines, f"{shared_scratch(spark, 'exports')}/dashboard.json")
+    return lines
