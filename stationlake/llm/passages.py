@@ -176,7 +176,7 @@ def remove_repeated_passages(
     docs: DataFrame,
     text: str = "text",
     window: int = 35,
-    chunks: int | None = None,
+    chunk_bytes: int = 6 << 20,
     anchor_bits: int = 48,
 ) -> DataFrame:
     """Cut every passage of ``window`` or more words that occurs twice from ``docs``.
@@ -190,12 +190,13 @@ def remove_repeated_passages(
     ``n_removed`` (bigint, replacing columns of these names). Null texts stay
     null with 0 words; repeated rows count as documents of their own, so they
     remove each other. ``anchor_bits`` is the width of the hashes that choose
-    places to compare; full windows are compared by 64 bits. ``chunks``
-    (twice the shuffle partitions unless given) sets how many documents a task
-    holds at once.
+    places to compare; full windows are compared by 64 bits. ``chunk_bytes``
+    is how much text a task holds at once, whatever the size of the corpus; the texts are
+    measured for it first.
     """
     spark = docs.sparkSession
-    chunks = chunks or 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length(F.col(f"`{text}`")))).first()[0] or 0
+    chunks = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // chunk_bytes))
     # Few hash ranges keep the number of packed rows, chunks times ranges, low.
     finder = _Finder(text, window, max(8, chunks // 4), anchor_bits)
     names = [c for c in docs.columns if c not in ("n_words", "n_removed")]
