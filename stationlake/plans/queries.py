@@ -322,11 +322,30 @@ def check_tables(spark: SparkSession, folder: str, s: WarehouseSettings) -> dict
     }
 
 
-def _single_check(spark: SparkSession, folder: str, position: int, as_of: datetime) -> DataFrame:
+def _single_check(
+    spark: SparkSession,
+    folder: str,
+    position: int,
+    as_of: datetime,
+    measures: Sequence[str] = (),
+    stored: bool = False,
+) -> DataFrame:
+    """One check of the suite, aggregated straight from the readings and ``measures`` it needs.
+
+    ``stored`` writes the fact first, for a check that reads it more than once.
+    """
     s = WarehouseSettings(as_of)
     check = quality.default_suite(s)[position - 1]
-    report = quality.run_checks(check_tables(spark, folder, s), [check], s)
-    return report.select(*quality.REPORT_COLUMNS)
+    stations = read_stations(spark, folder)
+    fact = readings_fact(read_raw_readings(spark, folder), stations, s, measures)
+    if stored:
+        fact = _stored(spark, fact, "fact_hourly_air_quality")
+    dims = registry_dimension(stations, s)
+    tables = {"fact_hourly_air_quality": fact, "dim_city": dims, "stations": stations}
+    build = {"mart_latest_city": marts.mart_latest_city, "mart_daily_city": marts.mart_daily_city}.get(check.table)
+    if build:
+        tables[check.table] = build(fact, dims, s.as_of)
+    return quality.run_checks(tables, [check], s).select(*quality.REPORT_COLUMNS)
 
 
 def check_fact_not_empty(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
@@ -351,22 +370,22 @@ def check_referential_integrity(spark: SparkSession, folder: str, as_of: datetim
 
 def check_pm25_range(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """Error check: PM2.5 values outside 0 to 2000."""
-    return _single_check(spark, folder, 5, as_of)
+    return _single_check(spark, folder, 5, as_of, ("pm2_5",))
 
 
 def check_temperature_range(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """Error check: temperatures outside -20 to 60 degrees C."""
-    return _single_check(spark, folder, 6, as_of)
+    return _single_check(spark, folder, 6, as_of, ("temperature_c",))
 
 
 def check_latest_not_forecast(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """Error check: latest mart rows after the clock."""
-    return _single_check(spark, folder, 7, as_of)
+    return _single_check(spark, folder, 7, as_of, LATEST_MEASURES)
 
 
 def check_daily_not_future(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """Error check: daily mart rows dated after today."""
-    return _single_check(spark, folder, 8, as_of)
+    return _single_check(spark, folder, 8, as_of, DAILY_MEASURES)
 
 
 def check_freshness(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
@@ -381,12 +400,12 @@ def check_station_coverage(spark: SparkSession, folder: str, as_of: datetime = S
 
 def check_undeclared_twins(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """Warning check: undeclared twin pairs."""
-    return _single_check(spark, folder, 11, as_of)
+    return _single_check(spark, folder, 11, as_of, PM_AQI, stored=True)
 
 
 def check_pm25_null_rate(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """Warning check: PM2.5 mostly populated."""
-    return _single_check(spark, folder, 12, as_of)
+    return _single_check(spark, folder, 12, as_of, ("pm2_5",))
 
 
 def quality_gate(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:

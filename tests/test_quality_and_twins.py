@@ -66,6 +66,33 @@ def test_range_checks_count_values_outside_inclusive_bounds(spark):
     assert got == {"pm": (2, False), "t": (2, False)}
 
 
+def test_key_checks_count_what_breaks_them(spark):
+    hours = [AS_OF - dt.timedelta(hours=h) for h in range(3)]
+    keys = [("a", hours[0])] * 3 + [("a", hours[1])] * 2 + [("a", hours[2]), (None, hours[0]), ("a", None), ("A", hours[0])]
+    fact = _fact(spark, [(c, h, 1.0, 1.0, 20.0, AS_OF) for c, h in keys])
+    got = _report(spark, fact, [quality.not_null(), quality.unique(), quality.references()])
+    # Two station-hours come more than once; "A" and the null key are not registered.
+    assert got == {"no null keys": (2, False), "grain is unique": (2, False), "referential integrity": (2, False)}
+
+
+def test_clock_checks_count_rows_after_the_clock(spark):
+    hour, day = dt.timedelta(hours=1), dt.timedelta(days=1)
+    tables = {
+        "mart_latest_city": spark.createDataFrame([(AS_OF,), (AS_OF + hour,), (AS_OF + day,)], "observed_at timestamp_ntz"),
+        "mart_daily_city": spark.createDataFrame([(AS_OF.date(),), ((AS_OF + day).date(),)], "date_key date"),
+    }
+    checks = [quality.latest_not_future(), quality.daily_not_future()]
+    rows = quality.run_checks(tables, checks, WarehouseSettings(as_of=AS_OF)).orderBy("position").collect()
+    assert [(r["value"], r["passed"]) for r in rows] == [(2, False), (1, False)]
+
+
+@pytest.mark.parametrize(("recent", "passed"), [(5, False), (6, True)])
+def test_coverage_needs_six_stations_within_48_hours(spark, recent, passed):
+    stamps = [AS_OF - dt.timedelta(hours=47)] * recent + [AS_OF - dt.timedelta(hours=48)] * 3
+    fact = _fact(spark, [(f"s{i}", t, 1.0, 1.0, 20.0, AS_OF) for i, t in enumerate(stamps)])
+    assert _report(spark, fact, [quality.coverage()])["all cities reporting"] == (int(not passed), passed)
+
+
 def test_gate_names_every_failed_error_and_ignores_warnings(spark):
     report = spark.createDataFrame(
         [
