@@ -9,6 +9,8 @@ is then exact for every page, and the filters are a few bits per listed key.
 
 from __future__ import annotations
 
+import itertools
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -83,13 +85,18 @@ def build_cascade(listed: DataFrame, universe: DataFrame, bits_per_key: int = 10
     """Cascade that is exact for every ``key`` of ``universe``.
 
     Both tables have the column ``key``; nulls are ignored. An empty list gives
-    a cascade that contains nothing.
+    a cascade that contains nothing. The first filter is made fine enough to pass about as many keys
+    by mistake as are listed. So all filters together follow the size of the list, and only the
+    first one's bits per key grow, with the logarithm of the universe.
     """
     checkpoint_root(listed.sparkSession)
     inside = listed.select("key").where("key IS NOT NULL").distinct()
     outside = universe.select("key").where("key IS NOT NULL").distinct().join(inside, "key", "left_anti")
     levels: list[BloomFilter] = []
-    while (level := bloom_filter(inside, len(levels), bits_per_key)) is not None:
+    # Each hash halves the mistakes of a filter that has 1 / ln 2 bits per key and hash.
+    hashes = max(5, math.ceil(math.log2((outside.count() + 1) / max(1, inside.count()))))
+    sizes = itertools.chain([(max(bits_per_key, math.ceil(hashes / math.log(2))), hashes)], itertools.repeat((bits_per_key, 5)))
+    while (level := bloom_filter(inside, len(levels), *next(sizes))) is not None:
         levels.append(level)
         # What this level passes by mistake is what the next one must hold.
         inside, outside = outside.where(level.passes(F.col("key"))).checkpoint(), inside

@@ -83,6 +83,17 @@ def test_cascade_is_exact_on_its_universe(spark):
     assert keys.where(build_cascade(listed.limit(0), keys).contains(F.col("key"))).count() == 0
 
 
+def test_filters_hardly_grow_with_the_universe(spark):
+    listed = spark.range(100).selectExpr("concat('k', id) AS key")
+    held = []
+    for size in (20_000, 1_000_000):
+        keys = spark.range(size).selectExpr("concat('k', id) AS key")
+        cascade = build_cascade(listed, keys)
+        held.append(sum(len(level.data) for level in cascade.levels))
+        assert keys.where(cascade.contains(F.col("key"))).count() == 100
+    assert held[1] < 2 * held[0] < 2000
+
+
 def test_longest_url_rule_wins(spark):
     cases = [
         ("http://A.Net/x/1?q#f", "a.net", "/x/1", "net/x/", "block"),
