@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import random
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -83,3 +84,14 @@ def test_releases_of_the_same_lines_are_equal_however_they_arrived(spark, tmp_pa
     assert len(gzip.decompress(archive.read_bytes()).splitlines()) == 48
     changed = made[1].withColumn("sha256", made[1]["file"])
     assert not any(r["identical"] for r in releases.compare_releases(made[0], changed).collect())
+
+
+def test_archives_keep_the_order_of_arrival(spark, tmp_path):
+    order = random.Random(2).sample(range(400), 400)
+    for part in (order[:200], order[200:]):
+        rows = [reading(f"s{i}", "2026-03-01T00:00", "2026-03-08T10:00:00+00:00", pm2_5=i) for i in part]
+        rawzone.append_raw(rawzone.as_text_rows(raw_rows(spark, rows).coalesce(1)), str(tmp_path))
+    plain = sorted(tmp_path.glob("day=*/gen=*/part-*.json"), key=lambda p: (p.stat().st_mtime, p.name))
+    rawzone.compact_raw(spark, str(tmp_path), datetime(2026, 3, 9, 12))
+    (archive,) = tmp_path.glob("day=*/gen=*/part-*.gz")
+    assert gzip.decompress(archive.read_bytes()) == b"".join(p.read_bytes() for p in plain)
