@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from stationlake.llm.words import in_slices, split_words, text_buffer
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+SHARES = ("symbols", "capitals", "marks")
 _SYMBOLS = b"#*$%&|<>"
 
 
 def rule_statistics(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Per text the ``COUNTS``, and the shares that the forest splits on."""
+    """Per text the ``COUNTS``, and the ``SHARES`` that the forest splits on."""
     raw, rows = text_buffer(texts)
     words = split_words(texts)
     n_words = np.diff(words.bounds)
@@ -95,15 +96,21 @@ class IsolationForest:
         return 2.0 ** (-paths / len(self.feature) / max(float(average_path(self.points)), 1e-9))
 
 
-def grow_forest(x: np.ndarray, trees: int = 100, points: int = 256, seed: int = 3) -> IsolationForest:
-    """Grow each tree on ``points`` random rows, to the mean depth of such a tree."""
+def grow_forest(
+    x: np.ndarray, trees: int = 100, points: int = 256, seed: int = 3, weights: np.ndarray | None = None
+) -> IsolationForest:
+    """Grow each tree on ``points`` random rows, to the mean depth of such a tree.
+
+    ``weights`` says how many points each row of ``x`` stands for (default: one).
+    """
     rng = np.random.default_rng(seed)
-    points = min(points, len(x))
+    points = min(points, len(x) if weights is None else max(1, int(weights.sum())))
+    share = None if weights is None else weights / weights.sum()
     levels = max(1, int(np.ceil(np.log2(max(points, 2)))))
     shape = (trees, 2 ** (levels + 1) - 1)
     forest = IsolationForest(np.full(shape, -1), np.zeros(shape), np.zeros(shape), levels, points)
     for t in range(trees):
-        open_nodes = [(0, 0, x[rng.choice(len(x), points, replace=False)])]
+        open_nodes = [(0, 0, x[rng.choice(len(x), points, replace=weights is not None, p=share)])]
         while open_nodes:
             node, level, held = open_nodes.pop()
             spread = np.flatnonzero(np.ptp(held, axis=0) > 0) if len(held) > 1 else []
@@ -118,50 +125,59 @@ def grow_forest(x: np.ndarray, trees: int = 100, points: int = 256, seed: int =
     return forest
 
 
-def learn_rules(docs: DataFrame, labels: DataFrame, sample: int = 8000, clean_loss: float = 0.001) -> IsolationForest:
-    """Grow the forest and set its limit on at most ``sample`` labelled documents.
+def counted_quantile(values: np.ndarray, counts: np.ndarray, q: float) -> float:
+    """The smallest value that at least a share ``q`` of all counted ones do not exceed."""
+    order = np.argsort(values)
+    reached = np.cumsum(counts[order])
+    return float(values[order][np.searchsorted(reached, q * reached[-1])])
 
-    The trees see documents labelled good and a twentieth as many labelled bad,
-    so bad ones are rare points. The limit drops at most ``clean_loss`` of
-    the good ones and lies halfway to the bad ones beyond it. Without good labels nothing is dropped.
+
+def count_shares(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """How many labelled documents of each quality have the same shares.
+
+    Documents under the fixed limits are left out. Shares come in 17 steps each, so
+    there are at most 4,913 rows a quality, however many documents are labelled.
     """
-    chosen = (
+    marked = (
         labels.where("quality IS NOT NULL AND doc_id IS NOT NULL")
         .groupBy("doc_id")
-        .agg(F.max("quality").alias("quality"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(sample)
+        .agg(F.max("quality").cast("int").alias("quality"))
     )
 
     def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             if batch.num_rows:
                 counts, x = rule_statistics(batch["text"])
-                keep = ~base_failed(counts)
-                rows = pa.array([r.astype("<f8").tobytes() for r in x])
-                out = pa.RecordBatch.from_pydict({"quality": batch["quality"].cast(pa.int32()), "shares": rows})
-                yield out.filter(pa.array(keep))
-
-    found = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")
-        .select("quality", "text")
-        .mapInArrow(shares, "quality int, shares binary")
-        .toArrow()
-    )
-    x = np.array([np.frombuffer(r.as_py(), "<f8") for r in found["shares"]]).reshape(found.num_rows, -1)
-    good = found["quality"].to_numpy() == 1 if found.num_rows else np.zeros(0, bool)
+                steps = dict(zip(SHARES, map(pa.array, x.T.astype(np.int32)), strict=True))
+                yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"]} | steps).filter(pa.array(~base_failed(counts)))
+
+    # Only ids and steps meet the labels, so no text is shuffled.
+    schema = ", ".join(["doc_id bigint", *(f"{c} int" for c in SHARES)])
+    found = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint"), "text").mapInArrow(shares, schema)
+    return found.join(marked, "doc_id").groupBy("quality", *SHARES).count()
+
+
+def learn_rules(docs: DataFrame, labels: DataFrame, clean_loss: float = 0.001) -> IsolationForest:
+    """Grow the forest and set its limit on all labelled documents.
+
+    Those labelled bad weigh at most a twentieth of the good ones in the trees, so
+    bad ones are rare points. The limit drops at most ``clean_loss`` of
+    the good ones and lies halfway to the bad ones beyond it. Without good labels nothing is dropped.
+    """
+    found = count_shares(docs, labels).toArrow()
+    x = np.stack([found[c].to_numpy() for c in SHARES], axis=1).astype(float)
+    good, counts = found["quality"].to_numpy() == 1, found["count"].to_numpy()
     if not good.any():
         return grow_forest(np.zeros((1, 3)))
-    order = np.lexsort(x.T)
-    x, good = x[order], good[order]  # the order in which rows arrive does not matter
-    bad = np.random.default_rng(5).permutation(np.flatnonzero(~good))[: max(1, good.sum() // 20)]
-    forest = grow_forest(np.concatenate([x[good], x[bad]]))
-    limit = np.quantile(forest.score(x[good]), 1 - clean_loss)
-    above = forest.score(x[~good])
-    above = above[above > limit]
+    order = np.lexsort([good, *x.T])
+    x, good, counts = x[order], good[order], counts[order]  # the order in which rows arrive does not matter
+    n_good, n_bad = counts[good].sum(), counts[~good].sum()
+    forest = grow_forest(x, weights=np.where(good, 1, min(1, n_good / 20 / max(n_bad, 1))) * counts)
+    score = forest.score(x)
+    limit = counted_quantile(score[good], counts[good], 1 - clean_loss)
+    above = ~good & (score > limit)
     # Halfway to the bad ones that it drops anyway.
-    forest.limit = float(limit + np.quantile(above, 0.01)) / 2 if len(above) else float(limit) + 1e-9
+    forest.limit = (limit + counted_quantile(score[above], counts[above], 0.01)) / 2 if above.any() else limit + 1e-9
     return forest
 
 

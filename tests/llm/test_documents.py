@@ -10,12 +10,13 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_near_duplicates
 from stationlake.llm.passages import pack, passage_digest, remove_repeated_passages, unpack
 from stationlake.llm.private import KINDS, find_private, redact
 from stationlake.llm.quality import fit_attention, judged_quality, passage_features, score_quality
-from stationlake.llm.rules import COUNTS, IsolationForest, apply_rules, grow_forest, learn_rules, rule_statistics
+from stationlake.llm.rules import COUNTS, IsolationForest, apply_rules, count_shares, grow_forest, learn_rules, rule_statistics
 from stationlake.llm.sketches import Sketching, joint_similarity, near_duplicates, sketch
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -173,6 +174,13 @@ def test_quality_is_learned_and_holds_on_held_out_pages(spark):
     assert all(r.kept == bool(r.quality) for r in apply_rules(docs, forest).join(labels, "doc_id").collect())
 
 
+def test_rules_are_learned_from_every_label(spark):
+    text = " ".join(f"w{i}" for i in range(50))
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"))
+    labels = docs.select("doc_id", F.when(F.col("doc_id") % 50 == 0, 0).otherwise(1).alias("quality"))
+    assert ordered(count_shares(docs, labels).select("quality", "count").collect()) == [(0, 400), (1, 19_600)]
+
+
 def test_quality_of_empty_texts_and_tables(spark, docs):
     assert score_quality(docs, None).where("score = 1").count() == docs.count()
     none = docs.limit(0).selectExpr("doc_id", "1 AS quality")
