@@ -4,17 +4,17 @@ The patterns find well-formed e-mail addresses, IP addresses, payment cards and
 phone numbers. The random field finds what is written otherwise, such as phone
 numbers without a country code. It scores whole candidate spans by their form
 (digits, groups, separators, neighbours) and picks boundaries and kinds
-together. An entity has at most ``MAX_TOKENS`` tokens, so decoding is linear in
-the text; and every entity needs an @ or ``MIN_DIGITS`` digits, so most texts
-are never decoded. Words of 255 or more characters are encoded data and are left to the
-patterns.
+together, over the whole text. Tokens are runs of digits, runs of letters and single
+other characters. An entity has at most ``MAX_TOKENS`` of them, enough for 19 digits
+written apart, so decoding is linear in the text; and it needs an @ or ``MIN_DIGITS`` digits.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 KINDS = ("email", "ip", "card", "phone")
-MAX_TOKENS = 24
+MAX_TOKENS = 40
 MIN_DIGITS = 7
 
 # No pattern is tried again inside a run of characters where it has failed, so time
@@ -33,11 +33,9 @@ PATTERNS = {
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 _DIGIT = re.compile("[0-9]")
-_TOKEN = re.compile(r"[0-9]+|[A-Za-z]+|[^0-9A-Za-z]")
-# Neighbouring space-separated words that each hold a digit or an @.
-_STRETCH = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+(?:[ ][^\s0-9@]*+[0-9@]\S*+)*+")
-# Encoded data, not something a person writes down: only the patterns look into such words.
-_LONG_WORD = re.compile(r"\S{255,}+")
+_ENOUGH = re.compile(r"(?:[0-9][^0-9]*+){%d}" % MIN_DIGITS)
+_INNER = " -.)/:,"
+_PART = 1 << 16
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _HOST = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 Span = tuple[str, int, int]
@@ -82,88 +80,160 @@ def pattern_spans(text: str) -> list[Span]:
     return [*email_spans(text), *numbers]
 
 
-def span_features(text: str, start: int, end: int) -> np.ndarray:
-    """Form of ``text[start:end]`` as a whole, with its neighbours."""
-    s = text[start:end]
-    before, after = text[start - 1 : start], text[end : end + 1]
-    digits = "".join(_DIGIT.findall(s))
-    groups = [len(g) for g in re.findall("[0-9]+", s)]
-    name, _, host = s.partition("@")
-    n, letters = len(digits), sum(c.isalpha() for c in s)
-    return np.array(
-        [
-            1, n < MIN_DIGITS, 7 <= n <= 9, 10 <= n <= 12, 13 <= n <= 15, 16 <= n <= 19, n > 19,
-            16 <= n <= 19 and luhn(digits), s.count("@") == 1, bool(name) and "." in host.strip("."), letters > 0,
-            s[0] == "+", s[0] == "(", s[-1].isalnum(), s[0].isalnum(), " " in s, "-" in s, "." in s, ")" in s, "/" in s,
-            ":" in s, "," in s, bool(re.search(r"[^\w\s@.+()-]", s)), len(groups) == 1, len(groups) == 2, len(groups) == 3,
-            len(groups) == 4, len(groups) > 4, max(groups, default=0) > 4, max(groups, default=0) > 8,
-            bool(re.search(r"[^0-9A-Za-z]{3}", s)), before.isalnum(), after.isalnum(),
-            before in tuple("+(@.-/:_"), after in tuple("@-/:_"), min(groups, default=0) < 2,
-            after == "." and text[end + 1 : end + 2].isalnum(),
-        ],
-        float,
-    )
-
-
-def _segments(text: str) -> tuple[list[int], list[list[tuple[int, np.ndarray]]]]:
-    """Token boundaries, and per end token the candidate spans (first token, features)."""
-    cuts = [0, *(m.end() for m in _TOKEN.finditer(text))]
-    found: list[list[tuple[int, np.ndarray]]] = [[]]
-    for end in range(1, len(cuts)):
-        own = []
-        for first in range(max(0, end - MAX_TOKENS), end):
-            s = text[cuts[first] : cuts[end]]
-            if s[-1].isalnum() and (s[0].isalnum() or s[0] in "+(") and ("@" in s or len(_DIGIT.findall(s)) >= MIN_DIGITS):
-                own.append((first, span_features(text, cuts[first], cuts[end])))
-        found.append(own)
-    return cuts, found
-
-
-def decode(text: str, weights: np.ndarray) -> list[Span]:
-    """Best-scoring division of ``text`` into entities and single other tokens."""
-    cuts, found = _segments(text)
-    best, back = [0.0], [None]
-    for end in range(1, len(cuts)):
-        score, step = best[end - 1], None
-        for first, features in found[end]:
-            values = weights @ features
-            k = int(values.argmax())
-            if best[first] + values[k] > score:
-                score, step = best[first] + values[k], (KINDS[k], first)
-        best.append(score)
-        back.append(step)
-    spans, at = [], len(cuts) - 1
-    while at > 0:
-        if back[at]:
-            kind, first = back[at]
-            spans.append((kind, cuts[first], cuts[at]))
-            at = first
-        else:
-            at -= 1
+def _tokens(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The first code point of each token, and all token boundaries."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+    digit = (codes >= 48) & (codes <= 57)
+    letter = ((codes | 32) >= 97) & ((codes | 32) <= 122)
+    new = np.ones(len(codes) + 1, bool)
+    new[1:-1] = ~((digit[1:] & digit[:-1]) | (letter[1:] & letter[:-1]))
+    cuts = np.flatnonzero(new)
+    return codes[cuts[:-1]], cuts
+
+
+def _character_kinds(heads: np.ndarray) -> np.ndarray:
+    """Per code point: letter or digit; letter; sign that personal data rarely holds."""
+    each, back = np.unique(heads, return_inverse=True)
+    chars = list(map(chr, each.tolist()))
+    kinds = [(c.isalnum(), c.isalpha(), not (c.isalnum() or c.isspace() or c in "_@.+()-")) for c in chars]
+    return np.array(kinds, bool).reshape(-1, 3)[back].T
+
+
+def _of(heads: np.ndarray, signs: str) -> np.ndarray:
+    return np.isin(heads, [ord(c) for c in signs])
+
+
+def candidates(text: str, taken: Iterable[Span] = ()) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Every span of ``text`` that could be an entity: first character, end and form.
+
+    That is each span of up to ``MAX_TOKENS`` tokens, anywhere in the text, with an @ or
+    ``MIN_DIGITS`` digits that starts and ends like one and overlaps none of ``taken``.
+    The form holds a number for each feature of the span and its neighbours. Parts
+    come in the order of their ends, so that long texts need little memory.
+    """
+    every, bounds = _tokens(text)
+    held = np.zeros(len(every) + 1, np.int64)
+    for _, a, b in taken:
+        held[np.searchsorted(bounds, a, "right") - 1] += 1
+        held[np.searchsorted(bounds, b)] -= 1
+    held = np.cumsum(held[:-1]) > 0
+    for at in range(0, len(every), _PART):
+        # With the tokens before the part in which its first spans start, and neighbours.
+        low, high = max(0, at - MAX_TOKENS - 1), min(len(every), at + _PART + 2)
+        yield from _part(text, every[low:high], bounds[low : high + 1], held[low:high], at - low, min(len(every), at + _PART) - low)
+
+
+def _part(
+    text: str, heads: np.ndarray, cuts: np.ndarray, held: np.ndarray, begin: int, stop: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The candidates whose last token is one of ``begin`` to ``stop``."""
+    size = np.diff(cuts)
+    digit = (heads >= 48) & (heads <= 57)
+    ats = heads == 64
+    seen = np.concatenate([[0], np.cumsum(digit * size + ats * MIN_DIGITS)])
+    ends = np.arange(begin + 1, stop + 1)
+    ends = ends[seen[ends] - seen[np.maximum(ends - MAX_TOKENS, 0)] >= MIN_DIGITS]
+    if not len(ends):
+        return
+    alnum, alpha, rare = _character_kinds(heads)
+    other = ~digit & ~(((heads | 32) >= 97) & ((heads | 32) <= 122))
+    three = np.zeros(len(heads), bool)
+    three[:-2] = other[:-2] & other[1:-1] & other[2:]
+    flags = [digit * size, digit, digit & (size > 4), digit & (size > 8), digit & (size == 1), ats, alpha, rare, held]
+    flags += [heads == ord(c) for c in _INNER]
+    sums = np.zeros((len(flags) + 1, len(heads) + 1), np.int64)
+    np.cumsum(np.stack([*flags, three]), axis=1, out=sums[:, 1:])
+    opens = alnum | _of(heads, "+(")
+    dots = sums[9 + _INNER.index(".")]
+    # The first @ from each token on, and the first token after it that is no dot.
+    next_at = np.append(np.flatnonzero(ats), len(heads))
+    no_dot = np.append(np.flatnonzero(heads != 46), len(heads))
+    # Sums of the digits for check digits: those at even places doubled, or those at odd ones.
+    chars = np.frombuffer(text[cuts[0] : cuts[-1]].encode("utf-32-le", "surrogatepass"), "<u4")
+    values = chars[(chars >= 48) & (chars <= 57)].astype(np.int64) - 48
+    twice, even = 2 * values - 9 * (values > 4), np.arange(len(values)) % 2 == 0
+    checks = np.zeros((2, len(values) + 1), np.int64)
+    np.cumsum([np.where(even, twice, values), np.where(even, values, twice)], axis=1, out=checks[:, 1:])
+    edge = np.zeros(1, bool)
+    word, lead, trail = (np.concatenate([edge, f, edge, edge]) for f in (alnum, _of(heads, "+(@.-/:_"), _of(heads, "@-/:_")))
+    ends = ends[alnum[ends - 1]]
+    for some in np.array_split(ends, len(ends) // 4096 + 1):
+        first = some[:, None] - np.arange(MAX_TOKENS, 0, -1)
+        ok = first >= 0
+        first = np.maximum(first, 0)
+        ok &= opens[first] & (seen[some][:, None] - seen[first] >= MIN_DIGITS)
+        a, b = first[ok], np.broadcast_to(some[:, None], ok.shape)[ok]
+        free = sums[8, b] == sums[8, a]
+        a, b = a[free], b[free]
+        n, groups, over4, over8, single, at, letters, odd, _, *inner, _ = sums[:, b] - sums[:, a]
+        sign = next_at[np.searchsorted(next_at, a)]
+        host = no_dot[np.minimum(np.searchsorted(no_dot, sign + 1), len(no_dot) - 1)]
+        i, j = sums[0, a], sums[0, b]
+        right = (checks[j % 2, j] - checks[j % 2, i]) % 10 == 0
+        start, after = heads[a], np.append(heads, [0, 0])[b]
+        yield cuts[a], cuts[b], np.stack(
+            [
+                np.ones(len(a)), n < MIN_DIGITS, (n >= 7) & (n <= 9), (n >= 10) & (n <= 12), (n >= 13) & (n <= 15),
+                (n >= 16) & (n <= 19), n > 19, (n >= 16) & (n <= 19) & right, at == 1,
+                (sign < b) & (dots[b] > dots[np.minimum(host, b)]), letters > 0, start == 43, start == 40, alnum[a],
+                *(c > 0 for c in inner), odd > 0, groups == 1, groups == 2, groups == 3, groups == 4, groups > 4,
+                over4 > 0, over8 > 0, sums[-1, np.maximum(b - 2, a)] > sums[-1, a], word[a], word[b + 1], lead[a], trail[b + 1],
+                (groups == 0) | (single > 0), (after == 46) & word[b + 2],
+            ],
+            axis=1,
+        ).astype(np.float32)
+
+
+def decode(text: str, weights: np.ndarray, taken: Iterable[Span] = ()) -> list[Span]:
+    """Best-scoring division of ``text`` into entities, outside ``taken``, and single other tokens."""
+    # Other tokens score nothing, so only spans that score more can be part of the best division.
+    ends, best, back = [0], [0.0], [None]
+    for first, end, form in candidates(text, taken):
+        scores = form @ weights.T.astype(np.float32)
+        kind = scores.argmax(axis=1)
+        top = scores[np.arange(len(kind)), kind]
+        use = top > 0
+        for a, b, k, value in zip(first[use].tolist(), end[use].tolist(), kind[use].tolist(), top[use].tolist(), strict=True):
+            before = bisect_right(ends, a) - 1
+            if best[before] + value > best[-1]:
+                if ends[-1] < b:
+                    ends.append(b)
+                    best.append(0.0)
+                    back.append(None)
+                best[-1], back[-1] = best[before] + value, (KINDS[k], a, b, before)
+    spans, at = [], len(ends) - 1
+    while back[at]:
+        *span, at = back[at]
+        spans.append(tuple(span))
     return spans[::-1]
 
 
 def _gradient(text: str, truth: set[Span], weights: np.ndarray) -> np.ndarray:
     """Gradient of the log likelihood of the true division: its features less the expected ones."""
-    cuts, found = _segments(text)
-    n = len(cuts)
-    scores = [[weights @ f for _, f in own] for own in found]
+    parts = list(candidates(text))
+    if not parts:
+        return np.zeros_like(weights)
+    first, end, form = map(np.concatenate, zip(*parts, strict=True))
+    scores = form @ weights.T
+    places = _tokens(text)[1]
+    a, b = np.searchsorted(places, first), np.searchsorted(places, end)
+    n = len(places)
+    own = np.searchsorted(b, np.arange(n + 1))
+    total = np.logaddexp.reduce(scores, axis=1)
     ahead, behind = np.full(n, -np.inf), np.full(n, -np.inf)
     ahead[0] = behind[-1] = 0
-    for end in range(1, n):
-        ways = [ahead[end - 1], *(ahead[a] + x for (a, _), s in zip(found[end], scores[end], strict=True) for x in s)]
-        ahead[end] = np.logaddexp.reduce(ways)
-    for end in range(n - 1, 0, -1):
-        behind[end - 1] = np.logaddexp(behind[end - 1], behind[end])
-        for (a, _), s in zip(found[end], scores[end], strict=True):
-            behind[a] = np.logaddexp(behind[a], behind[end] + np.logaddexp.reduce(s))
-    out = np.zeros_like(weights)
-    for end in range(1, n):
-        for (a, f), s in zip(found[end], scores[end], strict=True):
-            expected = np.exp(ahead[a] + s + behind[end] - ahead[-1])
-            own = np.array([(k, cuts[a], cuts[end]) in truth for k in KINDS], float)
-            out += np.outer(own - expected, f)
-    return out
+    for e in range(1, n):
+        held = slice(own[e], own[e + 1])
+        ahead[e] = np.logaddexp.reduce(np.append(ahead[a[held]] + total[held], ahead[e - 1]))
+    for e in range(n - 1, 0, -1):
+        behind[e - 1] = np.logaddexp(behind[e - 1], behind[e])
+        for i in range(own[e], own[e + 1]):
+            behind[a[i]] = np.logaddexp(behind[a[i]], behind[e] + total[i])
+    expected = np.exp(ahead[a][:, None] + scores + behind[b][:, None] - ahead[-1])
+    true = np.zeros_like(expected)
+    for kind, start, stop in truth:
+        true[(first == start) & (end == stop), KINDS.index(kind)] = 1
+    return (true - expected).T @ form
 
 
 def _examples(count: int, rng: np.random.Generator) -> Iterator[tuple[str, set[Span]]]:
@@ -216,7 +286,7 @@ def fit_field(examples: int = 1200, epochs: int = 5, seed: int = 11) -> np.ndarr
     """Weights by kind and feature, by stochastic gradient ascent on made-up snippets."""
     rng = np.random.default_rng(seed)
     known = list(_examples(examples, rng))
-    weights = np.zeros((len(KINDS), len(span_features("0", 0, 1))))
+    weights = np.zeros((len(KINDS), next(candidates("0" * MIN_DIGITS))[2].shape[1]))
     squares = np.full_like(weights, 1e-2)
     for _ in range(epochs):
         for i in rng.permutation(len(known)):
@@ -229,23 +299,7 @@ def fit_field(examples: int = 1200, epochs: int = 5, seed: int = 11) -> np.ndarr
 def private_spans(text: str, weights: np.ndarray) -> tuple[list[Span], list[Span]]:
     """Pattern spans, and the field's spans that touch none of them."""
     base = pattern_spans(text)
-    added = []
-    if "@" in text or _DIGIT.search(text):
-        taken = sorted((a, b) for _, a, b in base)
-        for stretch in _STRETCH.finditer(text):
-            low, high = stretch.span()
-            pieces, at = [], low
-            for a, b in taken:
-                if low <= a < high:
-                    pieces.append((at, a))
-                    at = max(at, b)
-            for a, b in [*pieces, (at, high)]:
-                cuts = [a, *(x for m in _LONG_WORD.finditer(text, a, b) for x in m.span()), b]
-                for start, end in zip(cuts[::2], cuts[1::2], strict=True):
-                    part = text[start:end]
-                    if "@" in part or len(_DIGIT.findall(part)) >= MIN_DIGITS:
-                        added += [(k, start + s, start + e) for k, s, e in decode(part, weights)]
-    return base, added
+    return base, decode(text, weights, base) if "@" in text or _ENOUGH.search(text) else []
 
 
 def _listed(spans: list[Span]) -> str:

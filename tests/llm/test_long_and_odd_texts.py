@@ -47,3 +47,23 @@ def test_words_searched_together_equal_the_stream():
     for word, ids in found.items():
         assert np.frombuffer(ids, "<i4").tolist() == list(coder.stream(word))
     assert coder.table.search([]) == {}
+
+
+@pytest.mark.parametrize(
+    "text", ["x" * 300 + ',"201-555-0147"', "call (201)\n555-0147 now", "call (201)  555-0147 now", "k" * 260 + "=201-555-0147&b=2"]
+)
+def test_private_data_is_found_anywhere_in_a_text(text):
+    # Invented numbers, inside long words and across lines.
+    phone = re.search(r"\(?201.*0147", text, re.DOTALL)
+    assert private.private_spans(text, private.fit_field()) == ([], [("phone", *phone.span())])
+
+
+def test_private_search_does_not_depend_on_its_parts(monkeypatch):
+    rng = random.Random(3)
+    some = ["word", "12", "201-555-0147", "(312) 555-0199", "a@b", "2024-01-02", "4111.1111.1111.1111", "+1 201 555 0147", "é"]
+    text, weights = " ".join(rng.choices(some, k=500)), private.fit_field()
+    whole = private.private_spans(text, weights)
+    assert len(whole[1]) > 100
+    for size in (1, 7, 50):
+        monkeypatch.setattr(private, "_PART", size)
+        assert private.private_spans(text, weights) == whole
