@@ -188,8 +188,9 @@ def decode(text: str, weights: np.ndarray, taken: Iterable[Span] = ()) -> list[S
     """Best-scoring division of ``text`` into entities, outside ``taken``, and single other tokens."""
     # Other tokens score nothing, so only spans that score more can be part of the best division.
     ends, best, back = [0], [0.0], [None]
+    weights = weights.astype(np.float32)
     for first, end, form in candidates(text, taken):
-        scores = form @ weights.T.astype(np.float32)
+        scores = np.einsum("if,kf->ik", form, weights)  # in this thread: tasks share the machine's cores
         kind = scores.argmax(axis=1)
         top = scores[np.arange(len(kind)), kind]
         use = top > 0
