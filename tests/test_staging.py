@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,11 +11,14 @@ from pyspark.sql import functions as F
 from stationlake.functions.columns import decimal_number, minute_timestamp, second_timestamp_utc
 from stationlake.operators.staging import (
     forecast_replacements,
+    joined_texts,
     latest_readings,
+    separate_texts,
     type_readings,
     unparsed_measures,
     version_counts,
 )
+from stationlake.sources.tables import read_raw_readings
 from tests.helpers import raw_rows, reading
 
 
@@ -171,3 +175,20 @@ def test_forecast_replacements_pair_the_newest_forecast_with_the_observation(spa
     rows = forecast_replacements(raw).collect()
     assert [(r["forecast_pm2_5"], r["observed_pm2_5"], r["pm2_5_change"]) for r in rows] == [(12.0, 15.5, 3.5)]
     assert rows[0]["forecast_ingested_at"] == dt.datetime(2026, 4, 30, 6)
+
+
+def test_joined_texts_sort_as_their_columns_and_come_back(spark):
+    # Made-up texts, with the characters that joining uses itself.
+    some = [None, "", "1", "10", "1\x00", "1\x00\xff", "\x01", "\x02", "2.5", "é"]
+    rows = [(a, b) for a in some for b in some]
+    df = spark.createDataFrame(rows, "a string, b string").withColumn("_texts", joined_texts(["a", "b"]))
+    by_text = [(r.a, r.b) for r in df.orderBy("_texts").collect()]
+    assert by_text == [(r.a, r.b) for r in df.orderBy("a", "b").collect()]
+    back = separate_texts(df.select("_texts"), ["a", "b"]).collect()
+    assert Counter((r.a, r.b) for r in back) == Counter(rows)
+
+
+def test_versions_are_shuffled_with_one_text_for_all_measures(spark, sf0001):
+    plan = latest_readings(read_raw_readings(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    sort = next(line for line in plan.splitlines() if " Sort [" in line)
+    assert "_texts" in sort and "pm2_5" not in sort
