@@ -100,10 +100,8 @@ def fold_batch(
 ) -> None:
     """Fold one micro-batch of raw text rows into the three stored tables."""
     spark = batch.sparkSession
-    winners = newest_text_rows(stamp_readings(batch)).withColumn(
-        "day", F.date_format("observed_at", "yyyy-MM-dd")
-    )
-    touched = [r["day"] for r in winners.select("day").distinct().collect()]
+    arrived = stamp_readings(batch).withColumn("day", F.date_format("observed_at", "yyyy-MM-dd"))
+    touched = [r["day"] for r in arrived.select("day").distinct().collect()]
     if not touched:
         return
     gen = int(batch_id) + 1
@@ -114,7 +112,7 @@ def fold_batch(
     previous = versioned.read_days(
         spark, tables.staged, versioned.newest(spark, tables.staged, touched, below=gen)
     )
-    combined = winners if previous is None else previous.unionByName(winners)
+    combined = arrived if previous is None else previous.unionByName(arrived)
     versioned.write_days(newest_text_rows(combined), tables.staged, gen)
     stored = parse_measures(versioned.read_days(spark, tables.staged, {d: gen for d in touched}))
 

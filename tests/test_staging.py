@@ -18,7 +18,6 @@ from stationlake.operators.staging import (
     unparsed_measures,
     version_counts,
 )
-from stationlake.sources.tables import read_raw_readings
 from tests.helpers import raw_rows, reading
 
 
@@ -188,7 +187,7 @@ def test_joined_texts_sort_as_their_columns_and_come_back(spark):
     assert Counter((r.a, r.b) for r in back) == Counter(rows)
 
 
-def test_versions_are_shuffled_with_one_text_for_all_measures(spark, sf0001):
-    plan = latest_readings(read_raw_readings(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+def test_versions_are_shuffled_with_one_text_for_all_measures(spark):
+    plan = latest_readings(raw_rows(spark, [reading("a", "2026-04-01T00:00")]))._jdf.queryExecution().executedPlan().toString()
     sort = next(line for line in plan.splitlines() if " Sort [" in line)
     assert "_texts" in sort and "pm2_5" not in sort
