@@ -24,9 +24,8 @@ def known_by(raw: DataFrame, moment: datetime) -> DataFrame:
     return raw.where(F.col("ingested_at").isNull() | (stamp <= as_of_literal(moment)))
 
 
-def _outside(column: str, bounds: tuple[float, float]):
-    value = decimal_number(column)
-    return F.coalesce((value < bounds[0]) | (value > bounds[1]), F.lit(False))
+def _outside(value: str, bounds: tuple[float, float]):
+    return F.coalesce((F.col(value) < bounds[0]) | (F.col(value) > bounds[1]), F.lit(False))
 
 
 def gate_history(
@@ -44,7 +43,10 @@ def gate_history(
     step = every_hours * 3600
     count = int((last - first).total_seconds()) // step + 1
     keyed = raw.where(F.col("city_id").isNotNull() & F.col("observed_at").isNotNull())
-    known = keyed.join(stations.select("city_id"), "city_id", "left_semi")
+    # Later versions are dropped here, by their stamps. A condition on the moment would be moved down
+    # to the scan by Spark, with the arithmetic below written out in full for every use of a stamp.
+    by_then = known_by(keyed, first + timedelta(seconds=(count - 1) * step))
+    known = by_then.join(stations.select("city_id"), "city_id", "left_semi")
     # Built from calendar parts, so the session's time zone plays no role.
     age = F.expr("datediff(to_date(stamp), DATE'1970-01-01') * 86400L + hour(stamp) * 3600 + minute(stamp) * 60 + second(stamp)")
     since = F.lit(int((first.replace(tzinfo=None) - datetime(1970, 1, 1)).total_seconds()))
@@ -52,10 +54,14 @@ def gate_history(
         "temperature_2m", settings.temperature_range
     ).cast("bigint")
     versions = (
-        known.withColumn("stamp", second_timestamp_utc("ingested_at"))
+        known.select(
+            "city_id",
+            "observed_at",
+            second_timestamp_utc("ingested_at").alias("stamp"),
+            *[decimal_number(c).alias(c) for c in ("pm2_5", "temperature_2m")],
+        )
         .select("city_id", "observed_at", flags.alias("flags"), age.alias("age"))
         .withColumn("moment", F.greatest(F.coalesce(F.ceil((F.col("age") - since) / step), F.lit(0)), F.lit(0)))
-        .where(F.col("moment") < count)
         .groupBy("city_id", "observed_at", "moment")
         .agg(F.max((F.coalesce("age", F.lit(-1)) + 1) * 4 + F.col("flags")).alias("newest"))
     )

@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from stationlake.config import WarehouseSettings
-from stationlake.operators import quarantine, repair
+from stationlake.operators import history, quarantine, repair
 from stationlake.plans import refresh, upkeep
 from stationlake.plans.warehouse import build_warehouse
 from tests.compare import normalise
@@ -136,3 +136,11 @@ def test_every_row_is_accepted_or_quarantined(spark, tmp_path):
         "pm2_5 within plausible range, temperature within plausible range",
         "pm2_5 within plausible range, temperature within plausible range",
     ]
+
+
+def test_past_checks_parse_a_stamp_once_to_filter_and_once_to_compare(spark):
+    raw = raw_rows(spark, [reading("a", "2026-04-01T00:00")])
+    moments = datetime(2026, 4, 1), datetime(2026, 4, 2)
+    found = history.gate_history(raw, raw.select("city_id"), *moments, WarehouseSettings(moments[1]))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("unparseable ingested_at") == 2
