@@ -191,3 +191,9 @@ def test_versions_are_shuffled_with_one_text_for_all_measures(spark):
     plan = latest_readings(raw_rows(spark, [reading("a", "2026-04-01T00:00")]))._jdf.queryExecution().executedPlan().toString()
     sort = next(line for line in plan.splitlines() if " Sort [" in line)
     assert "_texts" in sort and "pm2_5" not in sort
+
+
+def test_older_forecasts_are_dropped_before_the_shuffle(spark):
+    found = forecast_replacements(raw_rows(spark, [reading("a", "2026-04-01T00:00")]))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("WindowGroupLimit") == 4 and "Aggregate" not in plan
