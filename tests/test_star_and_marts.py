@@ -11,6 +11,7 @@ from stationlake.functions.columns import aqi_category, local_hour, stable_mean
 from stationlake.operators import cells, marts, star
 from stationlake.operators.ordering import with_positions
 from stationlake.operators.staging import latest_readings
+from stationlake.plans import queries
 from stationlake.plans.warehouse import readings_fact
 from tests.helpers import raw_rows, reading, stations
 
@@ -186,3 +187,15 @@ def test_staged_rows_are_whole_for_each_key(spark):
     raw, _ = _warehouse_input(spark)
     staged = latest_readings(raw)
     assert staged.count() == staged.select("city_id", "observed_at").distinct().count() == 7
+
+
+def test_headline_figures_stage_the_readings_once(spark, tmp_path):
+    folder = str(tmp_path)
+    raw = raw_rows(spark, [reading("a", "2026-04-01T00:00", us_aqi=50)])
+    raw.write.parquet(f"{folder}/raw_readings.parquet")
+    stations(spark, [("a", "Aton", "North", 10, None)]).write.parquet(f"{folder}/stations.parquet")
+    found = queries.headline_kpis(spark, folder)
+    assert "ingested_at: " not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.first().asDict() == {
+        "fact_rows": 1, "stations": 1, "worst_city_name": "Aton", "worst_aqi": 50, "mean_aqi": 50, "cells": 1,
+    }
