@@ -65,3 +65,17 @@ def test_station_runs_pair_only_when_both_requests_arrived(spark):
     assert rows["2026-04-28T01:00"]["us_aqi"] is None
     assert rows["2026-04-28T00:00"]["ingested_at"] == "2026-04-29T00:00:00+00:00"
     assert {r["city_id"] for r in rows.values()} == {"a"}
+
+
+def test_an_hour_carries_its_own_values_and_finds_weather_in_another_order(spark):
+    air = json.dumps({"hourly": {"time": ["2026-04-28T00:00", "2026-04-28T01:00", "2026-04-28T00:00"], "pm2_5": [1, 2, 3]}})
+    weather = json.dumps({"hourly": {"time": ["2026-04-28T01:00", "2026-04-28T00:00", "2026-04-28T01:00", None], "temperature_2m": [9, 8, 7]}})
+    pairs = spark.createDataFrame(
+        [(10, "a", dt.datetime(2026, 4, 29), True, "pm2_5", air, "temperature_2m", weather)], raw_ingest.PAIR_SCHEMA
+    )
+    rows = raw_ingest.pair_rows(pairs)
+    found = sorted((r["observed_at"], r["pm2_5"], r["temperature_2m"]) for r in rows.collect())
+    assert found == [("2026-04-28T00:00", "3.0", "8.0"), ("2026-04-28T01:00", "2.0", "7.0")]
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    generated = [line for line in plan.splitlines() if "Generate posexplode" in line]
+    assert len(generated) == 1 and "air#" not in generated[0] and "weather#" not in generated[0]
