@@ -46,6 +46,8 @@ def newest(
 
     One small row per day reaches the driver.
     """
+    if not path_exists(spark, root):
+        return {}
     v = versions(spark, root)
     if below is not None:
         v = v.where(F.col("gen") < below)

@@ -100,9 +100,13 @@ def fold_batch(
 ) -> None:
     """Fold one micro-batch of raw text rows into the three stored tables."""
     spark = batch.sparkSession
-    arrived = stamp_readings(batch).withColumn("day", F.date_format("observed_at", "yyyy-MM-dd"))
+    # Kept, because the batch's days and its rows are both needed and its lines cost more to parse than to hold.
+    arrived = newest_text_rows(
+        stamp_readings(batch).withColumn("day", F.date_format("observed_at", "yyyy-MM-dd"))
+    ).persist()
     touched = [r["day"] for r in arrived.select("day").distinct().collect()]
     if not touched:
+        arrived.unpersist()
         return
     gen = int(batch_id) + 1
 
@@ -112,8 +116,9 @@ def fold_batch(
     previous = versioned.read_days(
         spark, tables.staged, versioned.newest(spark, tables.staged, touched, below=gen)
     )
-    combined = arrived if previous is None else previous.unionByName(arrived)
-    versioned.write_days(newest_text_rows(combined), tables.staged, gen)
+    combined = arrived if previous is None else newest_text_rows(previous.unionByName(arrived))
+    versioned.write_days(combined, tables.staged, gen)
+    arrived.unpersist()
     stored = parse_measures(versioned.read_days(spark, tables.staged, {d: gen for d in touched}))
 
     # Daily mart of the touched days, registered stations only.

@@ -79,3 +79,13 @@ def test_an_hour_carries_its_own_values_and_finds_weather_in_another_order(spark
     plan = rows._jdf.queryExecution().optimizedPlan().toString()
     generated = [line for line in plan.splitlines() if "Generate posexplode" in line]
     assert len(generated) == 1 and "air#" not in generated[0] and "weather#" not in generated[0]
+
+
+def test_a_batch_is_parsed_once(spark):
+    rows = raw_rows(spark, [reading("a", f"2026-04-{d}T10:00", pm2_5=d) for d in (28, 29)])
+    parsed = spark.sparkContext.accumulator(0)
+    batch = spark.createDataFrame(rows.rdd.map(lambda r: (parsed.add(1), r)[1]), rows.schema)
+    tables = _tables()
+    upserts.fold_batch(batch, 0, tables, stations(spark, [("a", "A", "G", 1, None)]), WarehouseSettings(as_of=AS_OF))
+    assert parsed.value == 2
+    assert upserts.current_staged(spark, tables).count() == 2
