@@ -95,3 +95,14 @@ def test_archives_keep_the_order_of_arrival(spark, tmp_path):
     rawzone.compact_raw(spark, str(tmp_path), datetime(2026, 3, 9, 12))
     (archive,) = tmp_path.glob("day=*/gen=*/part-*.gz")
     assert gzip.decompress(archive.read_bytes()) == b"".join(p.read_bytes() for p in plain)
+
+
+def test_archives_carry_lines_over_as_they_are(spark, tmp_path):
+    day = tmp_path / "day=2026-03-01" / "gen=0"
+    day.mkdir(parents=True)
+    line = '{"observed_at": "2026-03-01T00:00", "city_id": "a", "pm2_5": "1.0", "fetched by": "hand"}'  # made up
+    (day / "part-0.json").write_text(f"{line}\n\n{line}\n")
+    assert rawzone.compact_raw(spark, str(tmp_path), datetime(2026, 3, 9, 12)).report.first()["lines"] == 2
+    (archive,) = tmp_path.glob("day=*/gen=1/part-*.json.gz")
+    assert gzip.decompress(archive.read_bytes()).decode() == f"{line}\n{line}\n"
+    assert [r["pm2_5"] for r in rawzone.read_raw(spark, str(tmp_path)).collect()] == ["1.0", "1.0"]
