@@ -39,6 +39,7 @@ from stationlake.operators.staging import (
 )
 from stationlake.sources import versioned
 from stationlake.sources.rawzone import TEXT_SCHEMA
+from stationlake.sources.tables import small_splits
 
 DAILY_STREAM_COLUMNS = (
     "city_id",
@@ -104,7 +105,8 @@ def fold_batch(
     arrived = newest_text_rows(
         stamp_readings(batch).withColumn("day", F.date_format("observed_at", "yyyy-MM-dd"))
     ).persist()
-    touched = [r["day"] for r in arrived.select("day").distinct().collect()]
+    with small_splits(spark):
+        touched = [r["day"] for r in arrived.select("day").distinct().collect()]
     if not touched:
         arrived.unpersist()
         return
