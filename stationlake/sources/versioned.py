@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.sources.tables import path_exists
+from stationlake.sources.tables import path_exists, small_splits
 
 _DAY_GEN = r"/day=([0-9]{4}-[0-9]{2}-[0-9]{2})/gen=([0-9]+)/"
 
@@ -77,11 +77,12 @@ def write_days(df: DataFrame, root: str, gen: int) -> None:
     Dynamic partition overwrite replaces only the ``(day, gen)`` folders the
     rows belong to, so replaying the same update is harmless.
     """
-    (
+    writer = (
         df.withColumn("gen", F.lit(gen).cast("bigint"))
         .repartition("day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day", "gen")
-        .parquet(root.rstrip("/"))
     )
+    with small_splits(df.sparkSession):
+        writer.parquet(root.rstrip("/"))
