@@ -106,3 +106,13 @@ def test_archives_carry_lines_over_as_they_are(spark, tmp_path):
     (archive,) = tmp_path.glob("day=*/gen=1/part-*.json.gz")
     assert gzip.decompress(archive.read_bytes()).decode() == f"{line}\n{line}\n"
     assert [r["pm2_5"] for r in rawzone.read_raw(spark, str(tmp_path)).collect()] == ["1.0", "1.0"]
+
+
+def test_archives_sorted_by_content_keep_lines_as_they_are(spark, tmp_path):
+    day = tmp_path / "day=2026-03-01" / "gen=0"
+    day.mkdir(parents=True)
+    made_up = [f'{{"city_id":"{c}","observed_at":"2026-03-01T00:00","fetched by":"hand"}}\n' for c in "cab"]
+    (day / "part-0.json").write_text("".join(made_up))
+    rawzone.compact_raw(spark, str(tmp_path), datetime(2026, 3, 9, 12), by_content=True)
+    (archive,) = tmp_path.glob("day=*/gen=1/part-*.json.gz")
+    assert gzip.decompress(archive.read_bytes()).decode() == "".join(sorted(made_up))
